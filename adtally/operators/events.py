@@ -42,15 +42,6 @@ def rest_digest(columns: list[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
-def distinct_rows_narrow(tracking: DataFrame, keep: list[str]) -> DataFrame:
-    """Exact-repeat removal that shuffles only ``keep`` columns plus a digest of the rest."""
-    rest = [c for c in tracking.columns if c not in keep]
-    if not rest:
-        return tracking.dropDuplicates()
-    narrow = tracking.select(*[F.col(c) for c in keep], rest_digest(rest).alias("_rest"))
-    return narrow.dropDuplicates(keep + ["_rest"]).drop("_rest")
-
-
 def accepted_filter() -> Column:
     return (
         F.col("job_id").isNotNull()
@@ -60,14 +51,28 @@ def accepted_filter() -> Column:
     )
 
 
-def accepted_events(tracking: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
-    """Accepted events, one per distinct raw row, with ``event_time``, ``dates`` and ``hours``.
+def accepted_rows(tracking: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+    """Accepted raw rows narrowed to the metric columns plus ``_rest``, a digest of the others.
 
-    NULL publisher, campaign and group ids become 0. ``extra_columns`` keeps more
-    raw columns beside the eight metric columns (for example ``uid``).
+    Two rows are the same event exactly when every kept column and the digest
+    are equal; deduplicating on them shuffles a few columns instead of the row.
     """
-    keep = TRACKING_METRIC_COLUMNS + [c for c in (extra_columns or []) if c not in TRACKING_METRIC_COLUMNS]
-    rows = distinct_rows_narrow(tracking.where(accepted_filter()), keep)
+    keep = metric_columns(extra_columns)
+    rest = [c for c in tracking.columns if c not in keep]
+    return tracking.where(accepted_filter()).select(*[F.col(c) for c in keep], rest_digest(rest).alias("_rest"))
+
+
+def metric_columns(extra_columns: list[str] | None = None) -> list[str]:
+    return TRACKING_METRIC_COLUMNS + [c for c in (extra_columns or []) if c not in TRACKING_METRIC_COLUMNS]
+
+
+def dedup_key(extra_columns: list[str] | None = None) -> list[str]:
+    return metric_columns(extra_columns) + ["_rest"]
+
+
+def finish_accepted(rows: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+    """Decode event time, derive ``dates``/``hours`` and turn NULL ids into 0."""
+    keep = metric_columns(extra_columns)
     t = uuid_event_time("create_time")
     return rows.select(
         *[F.col(c) for c in keep if c not in ID_COLUMNS],
@@ -78,6 +83,16 @@ def accepted_events(tracking: DataFrame, extra_columns: list[str] | None = None)
     )
 
 
+def accepted_events(tracking: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+    """Accepted events, one per distinct raw row, with ``event_time``, ``dates`` and ``hours``.
+
+    NULL publisher, campaign and group ids become 0. ``extra_columns`` keeps more
+    raw columns beside the eight metric columns (for example ``uid``).
+    """
+    rows = accepted_rows(tracking, extra_columns).dropDuplicates(dedup_key(extra_columns))
+    return finish_accepted(rows, extra_columns)
+
+
 def since_mark(tracking: DataFrame, since: str, until: str | None = None) -> DataFrame:
     """Rows with a job whose stored text ``ts`` is ``>= since`` (and ``< until``), text order."""
     cond = F.col("job_id").isNotNull() & F.col("ts").isNotNull() & (F.col("ts") >= F.lit(since))

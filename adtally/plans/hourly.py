@@ -39,7 +39,11 @@ def hourly_metrics_frame(
         if until is not None:
             cond = cond & (F.col("ts") < F.lit(until))
         tracking = tracking.where(cond)
-    accepted = events.accepted_events(tracking)
+    return metrics_from_events(events.accepted_events(tracking), topic, updated_at)
+
+
+def metrics_from_events(accepted: DataFrame, topic: DataFrame, updated_at: Column | None = None) -> DataFrame:
+    """Roll accepted events up per hourly grain and attach each job's company."""
     metrics = rollup.hourly_rollup(accepted)
     enriched = enrich.enrich_company(metrics, jobs.job_dimension(topic))
     return report.shape_output(enriched, updated_at)
