@@ -15,6 +15,7 @@ from adtally.functions.eventtime import uuid_event_time
 from adtally.operators import conform, events, keyed, marks, quality
 from adtally.operators.report import conform_report
 from adtally.session import run_dir, use_utc
+from adtally.sources import delimited
 from adtally.sources.tables import read_hourly_report, read_table, read_tracking
 
 ALL_TABLES = ["tracking", "job", "job_feed", "campaign", "company", "publisher", "ad_group", "search", "hourly_report"]
@@ -184,3 +185,23 @@ def freshness_gate(spark: SparkSession, root: str) -> DataFrame:
 def freshness_lag(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return marks.freshness(read_tracking(spark, root), read_hourly_report(spark, root)).select("lag_seconds")
+
+
+def load_campaign_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load ';'-delimited campaign files into the typed campaign table (rejects beside it)."""
+    use_utc(spark)
+    raw = delimited.read_delimited(spark, path, ";", schemas.CAMPAIGN_RAW)
+    typed, rejects = conform.conform_campaign(raw)
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return write_table(spark, typed, f"{out}/table")
+
+
+def load_company_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load ','-delimited company files into the typed company table.
+
+    Lines whose integer fields do not parse go to ``rejects`` as raw text.
+    """
+    raw = delimited.read_delimited(spark, path, ",", schemas.COMPANY)
+    typed, rejected = delimited.type_fields(raw, schemas.COMPANY)
+    rejected.write.mode("overwrite").parquet(f"{out}/rejects")
+    return write_table(spark, typed, f"{out}/table", schemas.COMPANY)
