@@ -10,8 +10,43 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_SIMPLE_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "TINYINT": T.ByteType(),
+    "DOUBLE": T.DoubleType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "BINARY": T.BinaryType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    name = name.strip().upper()
+    if name.startswith("DECIMAL"):
+        precision, scale = name[name.index("(") + 1 : name.index(")")].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
+def flat_schema(columns: str) -> T.StructType:
+    """A flat schema from ``"name TYPE, name TYPE"`` text (no session needed)."""
+    fields, depth, start = [], 0, 0
+    for i, ch in enumerate(columns + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            name, _, type_name = columns[start:i].strip().partition(" ")
+            fields.append(T.StructField(name, _type(type_name)))
+            start = i + 1
+    return T.StructType(fields)
+
+
+_struct = flat_schema
 
 
 # Raw event log as held by the event store, one row per tracking beacon.

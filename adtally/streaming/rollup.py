@@ -94,10 +94,12 @@ def final_rollup(report_rows: DataFrame) -> DataFrame:
 
 KEY_TABLE_BUCKETS = 16
 
-KEY_TABLE = T.StructType.fromDDL(
-    "job_id BIGINT, bucket INT, min_partition INT, max_partition INT, "
-    "by_offset STRUCT<offset: BIGINT, partition: INT, timestamp: TIMESTAMP, company_id: BIGINT, campaign_id: BIGINT, group_id: BIGINT>, "
-    "by_time STRUCT<offset: BIGINT, partition: INT, timestamp: TIMESTAMP, company_id: BIGINT, campaign_id: BIGINT, group_id: BIGINT>"
+IMAGE = schemas.flat_schema(
+    "offset BIGINT, partition INT, timestamp TIMESTAMP, company_id BIGINT, campaign_id BIGINT, group_id BIGINT"
+)
+KEY_TABLE = T.StructType(
+    schemas.flat_schema("job_id BIGINT, bucket INT, min_partition INT, max_partition INT").fields
+    + [T.StructField("by_offset", IMAGE), T.StructField("by_time", IMAGE)]
 )
 
 
@@ -177,7 +179,7 @@ def start_job_key_upsert(
 
 # --- metric messages inserted into the reporting table ------------------------------------
 
-METRIC_MESSAGE = T.StructType.fromDDL(
+METRIC_MESSAGE = schemas.flat_schema(
     "job_id BIGINT, dates STRING, hours INT, disqualified_application BIGINT, qualified_application BIGINT, "
     "conversion BIGINT, company_id BIGINT, group_id BIGINT, campaign_id BIGINT, publisher_id BIGINT, "
     "bid_set DOUBLE, clicks BIGINT, impressions STRING, spend_hour DOUBLE, sources STRING, updated_at STRING"
