@@ -255,18 +255,28 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct visitors per job and day (HyperLogLog++).
-
-    A 2% relative standard deviation keeps 4,096 registers (about 3 KB) per
-    (job, day) group; small groups are counted almost exactly by the sketch's
-    linear-counting range.
+def approx_unique_visitors(spark: SparkSession, root: str, sketch: bool = False) -> DataFrame:
+    """Distinct visitors (non-NULL ``uid``) and accepted events per job and day.
+
+    By default the count is exact, in two narrow aggregations: (job, day, uid)
+    first, then (job, day). Both combine partially on the map side, so a hot job
+    or visitor reaches each reducer as one row per map task, and only three
+    columns are shuffled. Sketches were rejected as the default because small
+    groups need an exact answer: a HyperLogLog register collision turns 3
+    visitors into 2. ``sketch=True`` uses HyperLogLog++ (2% relative standard
+    deviation, about 3 KB per group) for dashboards that can accept that.
     """
     acc = _accepted(spark, root, ["uid"])
-    agg = acc.groupBy("job_id", "dates").agg(
-        F.count("*").alias("events"), F.approx_count_distinct("uid", 0.02).alias("visitors")
+    if sketch:
+        agg = acc.groupBy("job_id", "dates").agg(
+            F.count("*").alias("events"), F.approx_count_distinct("uid", 0.02).alias("visitors")
+        )
+        return agg.select("job_id", "dates", "events", F.col("visitors").cast("double"))
+    per_uid = acc.groupBy("job_id", "dates", "uid").agg(F.count("*").alias("n"))
+    agg = per_uid.groupBy("job_id", "dates").agg(
+        F.sum("n").cast("bigint").alias("events"), F.count("uid").cast("double").alias("visitors")
     )
-    return agg.select("job_id", "dates", "events", F.col("visitors").cast("double"))
+    return agg.select("job_id", "dates", "events", "visitors")
 
 
 def approx_bid_quantiles(spark: SparkSession, root: str) -> DataFrame:
