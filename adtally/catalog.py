@@ -71,4 +71,5 @@ JOBS = {
     "output_growth": streams.output_growth,
     "job_dimension_upsert": streams.job_dimension_upsert,
     "tracking_change_feed": streams.tracking_change_feed,
+    "create_tables": loads.create_tables,
 }

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtally import schemas
 from adtally.functions.eventtime import uuid_event_time
@@ -205,3 +206,59 @@ def load_company_files(spark: SparkSession, path: str, out: str) -> DataFrame:
     typed, rejected = delimited.type_fields(raw, schemas.COMPANY)
     rejected.write.mode("overwrite").parquet(f"{out}/rejects")
     return write_table(spark, typed, f"{out}/table", schemas.COMPANY)
+
+
+# Namespaces and the typed tables declared in each: the event store and the relational store.
+NAMESPACES = {
+    "event_store": ["tracking", "search"],
+    "ads": ["job", "campaign", "company", "publisher", "ad_group", "hourly_metrics"],
+}
+
+
+def _typed_sources(spark: SparkSession, root: str) -> dict[str, tuple[T.StructType, DataFrame, list[str]]]:
+    """Per declared table: its schema, the typed rows that fill it, and its partition columns."""
+    return {
+        "tracking": (schemas.TRACKING, read_tracking(spark, root), []),
+        "search": (schemas.SEARCH, keyed.latest_listing(read_table(spark, root, "search")), []),
+        "job": (schemas.JOB, conform.conform_declared(read_table(spark, root, "job")), []),
+        "campaign": (schemas.CAMPAIGN, conform.conform_campaign_rows(read_table(spark, root, "campaign")), []),
+        "company": (schemas.COMPANY, conform.conform_declared(read_table(spark, root, "company")), []),
+        "publisher": (schemas.PUBLISHER, conform.conform_declared(read_table(spark, root, "publisher")), []),
+        "ad_group": (schemas.AD_GROUP, conform.conform_ad_group(read_table(spark, root, "ad_group"))[0], []),
+        "hourly_metrics": (schemas.HOURLY_METRICS, conform_report(read_hourly_report(spark, root)), ["dates"]),
+    }
+
+
+def declare_tables(spark: SparkSession, root: str, location: str) -> DataFrame:
+    """Create the namespaces and typed Parquet tables under ``location`` and fill empty ones.
+
+    Tables that already exist keep their rows, so declaring twice loads once.
+    Returns ``namespace, table_name, records`` for every declared table.
+    """
+    use_utc(spark)
+    sources = _typed_sources(spark, root)
+    counts = []
+    for ns, tables in NAMESPACES.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{location}/{ns}'")
+        for t in tables:
+            schema, rows, parts = sources[t]
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{ns}`.`{t}` ({cols}) USING parquet{partitioned} "
+                f"LOCATION '{location}/{ns}/{t}'"
+            )
+            target = spark.table(f"`{ns}`.`{t}`")
+            if target.isEmpty():
+                rows.select(*target.columns).write.insertInto(f"`{ns}`.`{t}`")
+            counts.append(
+                spark.table(f"`{ns}`.`{t}`").agg(F.count("*").alias("records")).select(
+                    F.lit(ns).alias("namespace"), F.lit(t).alias("table_name"), "records"
+                )
+            )
+    return quality.union_all(counts)
+
+
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the typed tables in a fresh folder under the shared folder and load them."""
+    return declare_tables(spark, root, run_dir(spark, "create_tables"))
