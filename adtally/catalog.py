@@ -6,7 +6,7 @@ holding the tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
-from adtally.plans import feeds, loads, metrics, reporting, streams
+from adtally.plans import feeds, ingest, loads, metrics, reporting, streams
 
 JOBS = {
     "hourly_metrics": metrics.hourly_metrics,
@@ -72,4 +72,5 @@ JOBS = {
     "job_dimension_upsert": streams.job_dimension_upsert,
     "tracking_change_feed": streams.tracking_change_feed,
     "create_tables": loads.create_tables,
+    "tracking_ingest_partitioned": ingest.tracking_ingest_partitioned,
 }

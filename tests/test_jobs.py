@@ -239,3 +239,23 @@ def test_approximate_jobs_within_bounds(spark, root):
             target = -(-int(q * n * 1000) // 1000)
             ranks = [i + 1 for i, v in enumerate(b) if v == r[col]]
             assert ranks and min(abs(k - max(target, 1)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_batch_ingest_is_stable_on_rerun(spark, root, scratch):
+    from adtally.plans import ingest as batch_ingest
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tracking = read_tracking(spark, root)
+    out, quarantine = f"{scratch}/events", f"{scratch}/q"
+    batch_ingest.ingest_partitioned(tracking, out, quarantine)
+    first = batch_ingest.read_ingested(spark, out).collect()
+    batch_ingest.ingest_partitioned(tracking, out, quarantine)
+    second = batch_ingest.read_ingested(spark, out).collect()
+    assert_same_rows(second, first, "rerun")
+    expected = events.valid_uuid_rows(tracking).distinct().select(
+        "*", events.uuid_event_time().alias("event_time"), F.to_date(events.uuid_event_time()).alias("event_date")
+    )
+    assert_same_rows(first, expected.collect(), "ingest")
+    accepted_in = events.valid_uuid_rows(tracking).count()
+    quarantined = spark.read.parquet(quarantine).count()
+    assert accepted_in + quarantined == tracking.count()
