@@ -7,8 +7,11 @@ from the stored text ``ts``.
 
 Deduplicating on all 29 columns would shuffle every column of the log,
 including multi-kilobyte payload text. Instead the shuffle carries the eight
-metric columns plus a SHA-256 digest of the JSON image of the other columns;
-rows are merged only when all eight columns are equal *and* the digests match.
+metric columns plus a 96-bit fingerprint of the other columns; rows are merged
+only when all eight columns are equal *and* the fingerprints match. Two rows
+can only be confused when they already agree on those eight columns (key,
+stored time, job, type, bid and ids) and their other columns collide in both
+hashes, about one chance in 2**96 per such pair.
 """
 
 from __future__ import annotations
@@ -38,8 +41,20 @@ def with_event_time(tracking: DataFrame) -> DataFrame:
 
 
 def rest_digest(columns: list[str]) -> Column:
-    """Binary SHA-256 of a JSON image of ``columns``; distinguishes NULL from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+    """Fingerprint of ``columns``: xxHash64 and Murmur3 over the values and a NULL mask.
+
+    Spark's hashes skip NULL inputs, so a bit mask of which columns are NULL is
+    hashed too; that keeps NULL apart from empty text and from a value that
+    moved to a neighbouring column. Both hashes run inside generated code.
+    """
+    if len(columns) > 63:
+        raise ValueError("at most 63 columns fit the NULL mask")
+    cols = [F.col(c) for c in columns]
+    mask = sum(
+        (F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
+        F.lit(0),
+    ).cast("bigint")
+    return F.struct(F.xxhash64(mask, *cols).alias("h64"), F.hash(mask, *cols).alias("h32"))
 
 
 def accepted_filter() -> Column:

@@ -1,8 +1,8 @@
 """Data-quality reports over the event log and the loaded tables.
 
 Repeat detection never shuffles whole rows: each row is reduced to its key and
-a SHA-256 digest of its JSON image (all columns, NULL distinct from empty
-text), and the digests are counted.
+a fingerprint of all its columns (two hashes over the values and a NULL mask),
+and the fingerprints are counted per key.
 """
 
 from __future__ import annotations

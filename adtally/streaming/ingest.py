@@ -7,7 +7,8 @@ after a failure never leaves a second copy of its rows, and readers of the
 output folder only see committed files.
 
 Exact repeated rows are removed across batches with streaming deduplication on
-a 32-byte digest of the whole row; the state holds one digest per distinct row.
+the key text plus a 96-bit fingerprint of the whole row; the state holds one
+such entry per distinct row.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def distinct_accepted_stream(stream: DataFrame) -> DataFrame:
     cols = [f.name for f in schemas.TRACKING.fields]
     keyed = valid_uuid_rows(stream).withColumn("_row", rest_digest(cols))
     t = uuid_event_time("create_time")
-    return keyed.dropDuplicates(["_row"]).select(*cols, t.alias("event_time"), F.to_date(t).alias("event_date"))
+    return keyed.dropDuplicates(["create_time", "_row"]).select(*cols, t.alias("event_time"), F.to_date(t).alias("event_date"))
 
 
 def _apply_trigger(writer, trigger: dict | None):

@@ -31,12 +31,13 @@ TopicLoader = Callable[[], DataFrame]
 def distinct_accepted_rows(stream: DataFrame) -> DataFrame:
     """Accepted rows narrowed to the metric columns, exact repeats dropped across batches.
 
-    The streaming state keeps one 32-byte digest per distinct accepted row.
+    The streaming state keeps the key text and a 96-bit fingerprint per distinct
+    accepted row.
     """
     cols = [f.name for f in schemas.TRACKING.fields]
     keep = schemas.TRACKING_METRIC_COLUMNS
     narrow = stream.where(events.accepted_filter()).select(*keep, events.rest_digest(cols).alias("_row"))
-    return narrow.dropDuplicates(["_row"]).drop("_row")
+    return narrow.dropDuplicates(["create_time", "_row"]).drop("_row")
 
 
 def batch_name(epoch: int) -> str:
