@@ -73,10 +73,9 @@ def job_topic_publish(spark: SparkSession, root: str) -> DataFrame:
     out = f"{run_dir(spark, 'job_topic_publish')}/topic"
     rows = read_table(spark, root, "job")
     topics.publish(job_messages(rows), path=out)
-    published = spark.read.parquet(out)
-    return published.select(
-        F.col("key").cast("bigint").alias("id"), F.col("key").cast("string").alias("key"), F.col("value").cast("string")
-    )
+    published = spark.read.schema(schemas.TOPIC).parquet(out)
+    key = F.col("key").cast("string")
+    return published.select(key.cast("bigint").alias("id"), key.alias("key"), F.col("value").cast("string"))
 
 
 def job_dimension_from_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -52,18 +52,42 @@ def publish(
     messages: DataFrame,
     *,
     path: str | None = None,
-    partitions: int | None = None,
+    partitions: int = 3,
     kafka_options: dict[str, str] | None = None,
 ) -> None:
-    """Write ``key, value, topic`` messages to a broker, or to Parquet files.
+    """Append ``key, value, topic`` messages to a broker, or to Parquet files.
 
     Messages with the same key land in the same partition: Kafka hashes the key,
-    and the file stand-in hash-partitions by key before writing.
+    and the file stand-in assigns ``partition = pmod(xxhash64(key), partitions)``.
+    The stand-in gives each message an offset above the partition's current
+    highest, increasing in write order within the partition.
     """
     if kafka_options:
         messages.select("key", "value", "topic").write.format("kafka").options(**kafka_options).save()
         return
     if path is None:
         raise ValueError("either a path or kafka options are required")
-    out = messages.repartition(partitions, "key") if partitions else messages.repartition("key")
+    spark = messages.sparkSession
+    part = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int")
+    keyed = messages.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        "topic",
+        part.alias("partition"),
+    ).repartition(partitions, "partition")
+    # one row per topic partition: the offset the next message continues from
+    try:
+        existing = spark.read.schema(schemas.TOPIC).parquet(path)
+        existing.limit(0).collect()
+        base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("base"))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        base = spark.createDataFrame([], "partition INT, base BIGINT")
+    out = keyed.join(F.broadcast(base), "partition", "left").select(
+        "key", "value", "topic", "partition",
+        (F.coalesce(F.col("base"), F.lit(0)) + F.monotonically_increasing_id()).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
     out.write.mode("append").parquet(path)

@@ -259,3 +259,30 @@ def test_batch_ingest_is_stable_on_rerun(spark, root, scratch):
     accepted_in = events.valid_uuid_rows(tracking).count()
     quarantined = spark.read.parquet(quarantine).count()
     assert accepted_in + quarantined == tracking.count()
+
+
+def test_published_job_topic_rebuilds_job_keys(spark, root, scratch):
+    from adtally.sources import topic as topics
+
+    job = read_table(spark, root, "job")
+    path = f"{scratch}/topic"
+    topics.publish(feeds.job_messages(job), path=path)
+    # publishing the same rows again appends later images of the same ids
+    topics.publish(feeds.job_messages(job), path=path)
+    topic = spark.read.schema(schemas.TOPIC).parquet(path)
+    assert topic.count() == 2 * job.count()
+    per_id = topic.groupBy("key").agg(F.countDistinct("partition").alias("p"), F.countDistinct("offset").alias("o"))
+    assert per_id.where((F.col("p") != 1) | (F.col("o") != 2)).count() == 0
+    expected = job.select(F.col("id").alias("job_id"), "company_id", "campaign_id", "group_id")
+    assert_same_rows(jobs.job_dimension(topic).collect(), expected.collect(), "topic round trip")
+
+
+def test_job_extract_resumes_from_stored_id(spark, root, scratch):
+    job = read_table(spark, root, "job")
+    state = f"{scratch}/offset"
+    first, last = feeds.poll_new_jobs(spark, job, state, f"{scratch}/rows1")
+    assert first == 0 and last == job.agg(F.max("id")).first()[0]
+    assert spark.read.parquet(f"{scratch}/rows1").count() == job.count()
+    again, same = feeds.poll_new_jobs(spark, job, state, f"{scratch}/rows2")
+    assert (again, same) == (last, last)
+    assert spark.read.parquet(f"{scratch}/rows2").count() == 0
