@@ -160,7 +160,8 @@ def restate_dates(
     in_range = events.uuid_date_between(from_date, to_date)
     metrics = hourly_metrics_frame(tracking.where(in_range), topic, updated_at=stamp)
     (
-        metrics.write.mode("overwrite")
+        metrics.hint("rebalance", "dates")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dates")
         .parquet(target_path)

@@ -36,6 +36,8 @@ def write_ingested(rows: DataFrame, out_path: str) -> None:
     """Replace the event-date partitions present in ``rows``; other dates stay as they are.
 
     Sorting each task's rows by date keeps one open file per task at a time.
+    The rows are not reshuffled by date first: that would move the whole log a
+    second time, so a task writes one file for each date it holds.
     """
     (
         rows.sortWithinPartitions("event_date")
