@@ -79,14 +79,17 @@ def job_topic_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_dimension_from_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Current job keys (company, campaign, group) from a full replay of the job topic."""
     return jobs.job_dimension(read_job_topic(spark, root))
 
 
 def job_feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every job-topic message accounted for: kept, superseded, or dropped and why."""
     return jobs.feed_outcomes(read_job_topic(spark, root))
 
 
 def job_key_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs whose company, campaign or group changed between their images in the topic."""
     return jobs.key_changes(read_job_topic(spark, root))
 
 

@@ -56,6 +56,7 @@ def events_since_mark(spark: SparkSession, root: str, since: str = "2026-03-15 0
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every loaded table."""
     return quality.row_counts({n: read_table(spark, root, n) for n in ALL_TABLES})
 
 
@@ -66,6 +67,7 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_publishers(spark: SparkSession, root: str) -> DataFrame:
+    """The publisher ids known to the publisher table, inactive ones included."""
     return read_table(spark, root, "publisher").select(F.col("id").alias("publisher_id")).distinct()
 
 
@@ -87,52 +89,62 @@ def tracking_keyed_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign's raw text typed as declared; values that do not fit are nulled and written to rejects."""
     use_utc(spark)
     typed, rejects = conform.conform_campaign(read_table(spark, root, "campaign"))
     return write_with_rejects(spark, "conform_campaign", typed, rejects)
 
 
 def conform_company(spark: SparkSession, root: str) -> DataFrame:
+    """Company as declared: blank text becomes NULL, everything else kept byte for byte."""
     typed = conform.conform_declared(read_table(spark, root, "company"))
     return write_table(spark, typed, f"{run_dir(spark, 'conform_company')}/table")
 
 
 def conform_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """Publisher as declared: blank text becomes NULL; JSON and token text kept verbatim."""
     typed = conform.conform_declared(read_table(spark, root, "publisher"))
     return write_table(spark, typed, f"{run_dir(spark, 'conform_publisher')}/table")
 
 
 def conform_job(spark: SparkSession, root: str) -> DataFrame:
+    """Job as declared: blank text becomes NULL, everything else kept byte for byte."""
     typed = conform.conform_declared(read_table(spark, root, "job"))
     return write_table(spark, typed, f"{run_dir(spark, 'conform_job')}/table")
 
 
 def conform_ad_group(spark: SparkSession, root: str) -> DataFrame:
+    """Ad groups with date text parsed into UTC timestamps; unparsable dates go to rejects."""
     use_utc(spark)
     typed, rejects = conform.conform_ad_group(read_table(spark, root, "ad_group"))
     return write_with_rejects(spark, "conform_ad_group", typed, rejects)
 
 
 def conform_hourly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored report rows, seed rows included, typed as hourly metrics (spend rounded half-up)."""
     use_utc(spark)
     typed = conform_report(read_hourly_report(spark, root))
     return write_table(spark, typed, f"{run_dir(spark, 'conform_hourly_report')}/table")
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per event date: late and early deliveries and unreadable stored times."""
     use_utc(spark)
     return quality.late_events(read_tracking(spark, root))
 
 
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys held by several rows, with copies and distinct versions (1 means pure replays)."""
     return quality.duplicate_keys(read_tracking(spark, root))
 
 
 def event_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per raw event-type value as stored, and whether the metrics accept it."""
     return quality.event_types(read_tracking(spark, root))
 
 
 def tracking_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One-page quality summary of the event log: nulls, bad keys, repeats, accepted events."""
     return quality.tracking_quality(read_tracking(spark, root))
 
 
@@ -166,6 +178,7 @@ def _as_text(df: DataFrame, c: str) -> DataFrame:
 
 
 def source_high_water(spark: SparkSession, root: str) -> DataFrame:
+    """Latest decodable event time in the event log, as fixed-width text."""
     use_utc(spark)
     return marks.mark_text(marks.source_high_water(read_tracking(spark, root)), None).select(
         F.col("mark").alias("high_water")
@@ -173,17 +186,20 @@ def source_high_water(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_high_water(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting table's mark: latest write stamp as text, or the sentinel."""
     use_utc(spark)
     return marks.mark_text(marks.sink_high_water(read_hourly_report(spark, root)))
 
 
 def freshness_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Both high waters and whether a batch should run (source strictly newer than sink)."""
     use_utc(spark)
     f = marks.freshness(read_tracking(spark, root), read_hourly_report(spark, root))
     return f.select("source_high_water", "sink_high_water", "run")
 
 
 def freshness_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds by which the reporting table trails the event source."""
     use_utc(spark)
     return marks.freshness(read_tracking(spark, root), read_hourly_report(spark, root)).select("lag_seconds")
 

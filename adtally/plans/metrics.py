@@ -50,26 +50,32 @@ def hourly_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions per hourly grain, grains with a conversion only."""
     return rollup.single_type_rollup(_accepted(spark, root), rollup.CONVERSION, "conversions")
 
 
 def hourly_qualified(spark: SparkSession, root: str) -> DataFrame:
+    """Qualified applications per hourly grain, grains with one only."""
     return rollup.single_type_rollup(_accepted(spark, root), rollup.QUALIFIED, "qualified")
 
 
 def hourly_unqualified(spark: SparkSession, root: str) -> DataFrame:
+    """Unqualified applications per hourly grain, grains with one only."""
     return rollup.single_type_rollup(_accepted(spark, root), rollup.UNQUALIFIED, "unqualified")
 
 
 def daily_job_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clicks, spend, conversions and applications per job."""
     return rollup.daily_rollup(_accepted(spark, root), "job_id")
 
 
 def publisher_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clicks, spend, conversions and applications per publisher (0 = unknown)."""
     return rollup.daily_rollup(_accepted(spark, root), "publisher_id")
 
 
 def group_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clicks, spend, conversions and applications per ad group (0 = unknown)."""
     return rollup.daily_rollup(_accepted(spark, root), "group_id")
 
 
@@ -99,6 +105,7 @@ def job_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publisher_cost_per_application(spark: SparkSession, root: str) -> DataFrame:
+    """Click spend per application for each publisher over the whole history."""
     agg = _accepted(spark, root).groupBy("publisher_id").agg(
         rollup.click_spend().alias("spend"),
         (rollup.count_of(rollup.QUALIFIED) + rollup.count_of(rollup.UNQUALIFIED)).alias("applications"),
