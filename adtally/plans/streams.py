@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally import schemas
 from adtally.operators.report import read_report
 from adtally.plans.metrics import output_growth_snapshot
 from adtally.session import run_dir, use_utc
 from adtally.sources.tables import read_job_topic, table_path
+from adtally.sources.topic import read_topic_stream
 from adtally.streaming import ingest, rollup
 
 
@@ -64,7 +64,7 @@ def output_growth(spark: SparkSession, root: str) -> DataFrame:
 def job_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the job topic into a keyed job-key table, newest image per id."""
     out = run_dir(spark, "job_dimension_upsert")
-    stream = spark.readStream.schema(schemas.TOPIC).parquet(ingest.single_file_source(table_path(root, "job_feed")))
+    stream = read_topic_stream(spark, "job_feed", path=ingest.single_file_source(table_path(root, "job_feed")))
     q = rollup.start_job_key_upsert(stream, f"{out}/keys", f"{out}/checkpoint")
     ingest.run_until_caught_up([q])
     return rollup.read_job_keys(spark, f"{out}/keys")

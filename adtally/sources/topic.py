@@ -37,6 +37,37 @@ def read_topic(
     return spark.read.schema(schemas.TOPIC).parquet(path)
 
 
+def read_topic_stream(
+    spark: SparkSession,
+    topic: str,
+    *,
+    path: str | None = None,
+    kafka_options: dict[str, str] | None = None,
+    max_per_trigger: int | None = None,
+) -> DataFrame:
+    """A topic as a stream from its earliest offset; progress is kept by the query's checkpoint.
+
+    ``max_per_trigger`` caps each micro-batch (offsets for Kafka, files for the
+    Parquet stand-in).
+    """
+    if kafka_options:
+        reader = (
+            spark.readStream.format("kafka")
+            .options(**kafka_options)
+            .option("subscribe", topic)
+            .option("startingOffsets", "earliest")
+        )
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        return reader.load()
+    if path is None:
+        raise ValueError("either a path or kafka options are required")
+    reader = spark.readStream.schema(schemas.TOPIC)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    return reader.parquet(path)
+
+
 def json_messages(df: DataFrame, key: Column, topic: str, columns: list[str] | None = None) -> DataFrame:
     """One schemaless JSON message per row: ``key`` text and the row as ``value``.
 
