@@ -19,6 +19,19 @@ from adtally.functions.eventtime import MARK_SENTINEL, TEXT_TIME_FORMAT, format_
 from adtally.operators import enrich, events, jobs, marks, report, rollup
 
 
+def increment_rows(tracking: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Tracking rows whose stored text ``ts`` lies in ``[since, until)`` (either bound optional).
+
+    The bounds are plain comparisons on the stored column, so Parquet row-group
+    statistics can skip data outside the increment.
+    """
+    if since is not None:
+        tracking = tracking.where(F.col("ts") >= F.lit(since))
+    if until is not None:
+        tracking = tracking.where(F.col("ts") < F.lit(until))
+    return tracking
+
+
 def hourly_metrics_frame(
     tracking: DataFrame,
     topic: DataFrame,
@@ -32,14 +45,17 @@ def hourly_metrics_frame(
     ``since``/``until`` compare the stored text ``ts`` (the increment bound), while
     the UUID event time still decides each event's date and hour.
     """
-    if since is not None or until is not None:
-        cond = F.lit(True)
-        if since is not None:
-            cond = cond & (F.col("ts") >= F.lit(since))
-        if until is not None:
-            cond = cond & (F.col("ts") < F.lit(until))
-        tracking = tracking.where(cond)
-    return metrics_from_events(events.accepted_events(tracking), topic, updated_at)
+    rows = increment_rows(tracking, since, until)
+    return metrics_from_events(events.accepted_events(rows), topic, updated_at)
+
+
+def has_accepted_events(tracking: DataFrame) -> bool:
+    """Whether any row would be counted: a ``LIMIT 1`` probe that reads only the filter columns.
+
+    Every accepted event lands in some hourly row, so this decides whether a
+    rollup of ``tracking`` has output without computing the rollup.
+    """
+    return not tracking.where(events.accepted_filter()).select("create_time").isEmpty()
 
 
 def metrics_from_events(accepted: DataFrame, topic: DataFrame, updated_at: Column | None = None) -> DataFrame:
@@ -53,12 +69,21 @@ def write_hourly_batch(
     metrics: DataFrame,
     report_path: str,
     batch_id: str,
+    source: DataFrame | None = None,
 ) -> bool:
     """Append one batch to the reporting table; write nothing when it has no rows.
 
-    The batch is persisted first so the emptiness check and the write share one
-    computation instead of scanning the event log twice.
+    With ``source`` (the tracking rows the batch rolls up) emptiness is decided
+    by a cheap probe of the input and the rollup runs once, for the write.
+    Without it the rollup is persisted so the check and the write share one
+    computation (the micro-batch case, where recomputing would replay the
+    stream's stateful steps).
     """
+    if source is not None:
+        if not has_accepted_events(source):
+            return False
+        report.write_batch(metrics, report_path, batch_id)
+        return True
     cached = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if cached.isEmpty():
@@ -91,7 +116,7 @@ def run_hourly_metrics(
     stamp = F.to_timestamp(F.lit(now), TEXT_TIME_FORMAT)
     quarantine_bad_uuids(tracking, quarantine_path)
     metrics = hourly_metrics_frame(tracking, topic, updated_at=stamp)
-    return write_hourly_batch(metrics, report_path, batch_id or f"full-{_compact(now)}")
+    return write_hourly_batch(metrics, report_path, batch_id or f"full-{_compact(now)}", source=tracking)
 
 
 def _now_text() -> str:
@@ -139,7 +164,10 @@ def run_incremental(
         return since, None, False
     stamp = F.to_timestamp(F.lit(until), TEXT_TIME_FORMAT)
     metrics = hourly_metrics_frame(tracking, topic, since=since, until=until, updated_at=stamp)
-    return since, until, write_hourly_batch(metrics, report_path, batch_key(since, until))
+    written = write_hourly_batch(
+        metrics, report_path, batch_key(since, until), source=increment_rows(tracking, since, until)
+    )
+    return since, until, written
 
 
 def restate_dates(
