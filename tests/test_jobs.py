@@ -286,3 +286,15 @@ def test_job_extract_resumes_from_stored_id(spark, root, scratch):
     again, same = feeds.poll_new_jobs(spark, job, state, f"{scratch}/rows2")
     assert (again, same) == (last, last)
     assert spark.read.parquet(f"{scratch}/rows2").count() == 0
+
+
+def test_empty_input_writes_nothing(spark, root, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tracking, topic = read_tracking(spark, root), read_job_topic(spark, root)
+    empty_report = spark.createDataFrame([], schemas.HOURLY_METRICS)
+    _, _, written = hourly.run_incremental(
+        spark, tracking, topic, f"{scratch}/none", empty_report, until="0001-01-01 00:00:01"
+    )
+    assert written is False and not os.path.exists(f"{scratch}/none")
+    written = hourly.run_hourly_metrics(spark, tracking.limit(0), topic, f"{scratch}/full", f"{scratch}/q")
+    assert written is False and not os.path.exists(f"{scratch}/full")
