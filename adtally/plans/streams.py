@@ -40,25 +40,42 @@ def continuous_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rollup.final_rollup(read_report(spark, f"{out}/report"))
 
 
-def output_growth(spark: SparkSession, root: str) -> DataFrame:
-    """Run the streaming rollup and record the reporting table's total row count after each batch."""
-    use_utc(spark)
-    out = run_dir(spark, "output_growth")
+GROWTH_LOG = "batch_id BIGINT, measured_at TIMESTAMP, total_events BIGINT"
+
+
+def record_growth(spark: SparkSession, report_path: str, log_path: str, epoch: int) -> None:
+    """Append the reporting table's row count after batch ``epoch`` to the growth log.
+
+    The log is partitioned by batch, so a replayed batch replaces its own entry.
+    """
+    total = output_growth_snapshot(spark, report_path)
+    (
+        total.select(F.lit(epoch).cast("bigint").alias("batch_id"), F.current_timestamp().alias("measured_at"), "total_events")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(log_path)
+    )
+
+
+def run_rollup_with_growth(spark: SparkSession, stream: DataFrame, load_topic, out: str) -> DataFrame:
+    """Run the streaming rollup into ``out`` and log the table's size after each written batch."""
     report_path, log_path = f"{out}/report", f"{out}/growth"
 
     def record(epoch: int, written: bool) -> None:
-        if not written:
-            return
-        total = output_growth_snapshot(spark, report_path)
-        total.select(F.lit(epoch).cast("bigint").alias("batch_id"), F.current_timestamp().alias("measured_at"), "total_events") \
-            .write.mode("append").parquet(log_path)
+        if written:
+            record_growth(spark, report_path, log_path, epoch)
 
-    stream = ingest.read_tracking_stream(spark, ingest.single_file_source(table_path(root, "tracking")))
-    q = rollup.start_hourly_rollup(
-        stream, lambda: read_job_topic(spark, root), report_path, f"{out}/checkpoint", after_batch=record
-    )
+    q = rollup.start_hourly_rollup(stream, load_topic, report_path, f"{out}/checkpoint", after_batch=record)
     ingest.run_until_caught_up([q])
-    return spark.read.schema("batch_id BIGINT, measured_at TIMESTAMP, total_events BIGINT").parquet(log_path)
+    return spark.read.schema(GROWTH_LOG).parquet(log_path).select("batch_id", "measured_at", "total_events")
+
+
+def output_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming rollup and record the reporting table's total row count after each batch."""
+    use_utc(spark)
+    stream = ingest.read_tracking_stream(spark, ingest.single_file_source(table_path(root, "tracking")))
+    return run_rollup_with_growth(spark, stream, lambda: read_job_topic(spark, root), run_dir(spark, "output_growth"))
 
 
 def job_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -298,3 +298,46 @@ def test_empty_input_writes_nothing(spark, root, scratch):
     assert written is False and not os.path.exists(f"{scratch}/none")
     written = hourly.run_hourly_metrics(spark, tracking.limit(0), topic, f"{scratch}/full", f"{scratch}/q")
     assert written is False and not os.path.exists(f"{scratch}/full")
+
+
+def test_output_growth_logs_each_batch(spark, root, scratch):
+    from adtally.plans import streams
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _split_files(spark, read_tracking(spark, root), f"{scratch}/src")
+    stream = ingest.read_tracking_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
+    log = streams.run_rollup_with_growth(spark, stream, lambda: read_job_topic(spark, root), f"{scratch}/out")
+    totals = [r["total_events"] for r in log.orderBy("batch_id").collect()]
+    assert len(totals) == 3 and totals == sorted(totals)
+    assert totals[-1] == report.read_report(spark, f"{scratch}/out/report").count()
+
+
+def test_change_feed_round_trip(spark, root, scratch):
+    tracking = read_tracking(spark, root)
+    _split_files(spark, tracking, f"{scratch}/src")
+    stream = ingest.read_tracking_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
+    ingest.run_until_caught_up([ingest.start_change_feed(stream, f"{scratch}/topic", f"{scratch}/ckpt")])
+    msgs = spark.read.parquet(f"{scratch}/topic")
+    parsed = msgs.select(F.from_json("value", schemas.TRACKING).alias("r")).select("r.*")
+    assert_same_rows(parsed.collect(), tracking.collect(), "change feed")
+    assert msgs.where(F.col("key") != F.get_json_object("value", "$.create_time")).count() == 0
+
+
+def test_metric_messages_round_trip(spark, root):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    metrics = hourly.hourly_metrics_frame(read_tracking(spark, root), read_job_topic(spark, root)).cache()
+    msgs = feeds.metric_messages(metrics)
+    parsed = msgs.select(F.from_json("value", schemas.HOURLY_METRICS, {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}).alias("m")).select("m.*")
+    cols = [c for c in parsed.columns if c != "updated_at"]
+    assert_same_rows(parsed.select(*cols).collect(), metrics.select(*cols).collect(), "metric messages")
+    metrics.unpersist()
+
+
+def test_declared_tables_load_once(spark, root, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    first = {r["table_name"]: r["records"] for r in loads.declare_tables(spark, root, f"{scratch}/w").collect()}
+    again = {r["table_name"]: r["records"] for r in loads.declare_tables(spark, root, f"{scratch}/w").collect()}
+    assert first == again
+    assert first["tracking"] == read_tracking(spark, root).count()
+    assert first["search"] == read_table(spark, root, "search").select("job_id").distinct().count()
+    assert first["hourly_metrics"] == read_hourly_report(spark, root).count()
