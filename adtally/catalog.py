@@ -25,6 +25,7 @@ JOBS = {
     "hourly_totals_gapfilled": metrics.hourly_totals_gapfilled,
     "category_daily_metrics": metrics.category_daily_metrics,
     "campaign_budget_pacing": metrics.campaign_budget_pacing,
+    "group_budget_pacing": metrics.group_budget_pacing,
     "company_hourly_rollup": metrics.company_hourly_rollup,
     "report_reconciliation": metrics.report_reconciliation,
     "approx_unique_visitors": metrics.approx_unique_visitors,

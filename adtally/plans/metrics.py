@@ -213,6 +213,31 @@ def campaign_budget_pacing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def group_budget_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Each ad group's total click spend against its budget, flagging groups that overspent.
+
+    Spend follows the group carried on each click (as campaign pacing follows
+    the campaign); groups without a budget get NULL remaining and flag.
+    """
+    groups = read_table(spark, root, "ad_group").select(F.col("id").alias("group_id"), "budget_group")
+    spend = (
+        _accepted(spark, root)
+        .where(F.col("custom_track") == rollup.CLICK)
+        .groupBy("group_id")
+        .agg(rollup.click_spend().alias("spend"))
+    )
+    total = F.coalesce(F.col("spend"), F.lit(0)).cast("bigint")
+    return groups.join(spend, "group_id", "left").select(
+        "group_id",
+        "budget_group",
+        total.alias("spend"),
+        (F.col("budget_group") - total.cast("decimal(19,0)")).cast("decimal(20,2)").alias("remaining"),
+        F.when(F.col("budget_group").isNotNull(), total.cast("decimal(20,2)") > F.col("budget_group")).alias(
+            "over_budget"
+        ),
+    )
+
+
 def company_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hourly totals per company over the enriched hourly metrics (NULL company is its own group)."""
     m = hourly_metrics_view(spark, root)
