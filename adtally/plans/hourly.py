@@ -187,6 +187,12 @@ def restate_dates(
     stamp = F.to_timestamp(F.lit(_now_text()), TEXT_TIME_FORMAT)
     in_range = events.uuid_date_between(from_date, to_date)
     metrics = hourly_metrics_frame(tracking.where(in_range), topic, updated_at=stamp)
+    replace_dates(metrics, target_path)
+    return metrics
+
+
+def replace_dates(metrics: DataFrame, target_path: str) -> None:
+    """Write ``metrics`` into a ``dates``-partitioned table, replacing only the dates present."""
     (
         metrics.hint("rebalance", "dates")
         .write.mode("overwrite")
@@ -194,6 +200,34 @@ def restate_dates(
         .partitionBy("dates")
         .parquet(target_path)
     )
+
+
+def metrics_from_ingested(ingested: DataFrame, topic: DataFrame, updated_at: Column | None = None) -> DataFrame:
+    """Hourly metrics over the ingested event log (already free of exact repeats, with event time).
+
+    Reading the ingested table skips the repeat-removal shuffle, and a filter on
+    ``event_date`` prunes whole date partitions before any file is opened.
+    """
+    accepted = events.finish_accepted(ingested.where(events.accepted_filter()).select(*events.metric_columns()))
+    return metrics_from_events(accepted, topic, updated_at)
+
+
+def restate_dates_from_ingested(
+    ingested: DataFrame,
+    topic: DataFrame,
+    target_path: str,
+    from_date: str,
+    to_date: str,
+) -> DataFrame:
+    """Restate ``from_date..to_date`` from the event-date-partitioned ingest output.
+
+    Only the range's date partitions are read, so a three-day restatement costs
+    three days of input however long the history is.
+    """
+    stamp = F.to_timestamp(F.lit(_now_text()), TEXT_TIME_FORMAT)
+    in_range = F.col("event_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))
+    metrics = metrics_from_ingested(ingested.where(in_range), topic, stamp)
+    replace_dates(metrics, target_path)
     return metrics
 
 
@@ -203,5 +237,7 @@ __all__ = [
     "run_hourly_metrics",
     "run_incremental",
     "restate_dates",
+    "restate_dates_from_ingested",
+    "metrics_from_ingested",
     "write_hourly_batch",
 ]

@@ -341,3 +341,25 @@ def test_declared_tables_load_once(spark, root, scratch):
     assert first["tracking"] == read_tracking(spark, root).count()
     assert first["search"] == read_table(spark, root, "search").select("job_id").distinct().count()
     assert first["hourly_metrics"] == read_hourly_report(spark, root).count()
+
+
+def test_ingested_log_gives_the_same_metrics_and_prunes_dates(spark, root, scratch):
+    import contextlib
+    import io
+
+    from adtally.plans import ingest as batch_ingest
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tracking, topic = read_tracking(spark, root), read_job_topic(spark, root)
+    batch_ingest.ingest_partitioned(tracking, f"{scratch}/events", f"{scratch}/q")
+    ingested = batch_ingest.read_ingested(spark, f"{scratch}/events")
+    from_ingest = hourly.metrics_from_ingested(ingested, topic)
+    assert_same_rows(_metric_rows(from_ingest), _metric_rows(hourly.hourly_metrics_frame(tracking, topic)), "ingested")
+    restated = hourly.restate_dates_from_ingested(ingested, topic, f"{scratch}/target", "2026-03-10", "2026-03-12")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        restated.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(event_date" in buf.getvalue()
+    back = spark.read.schema(schemas.HOURLY_METRICS).parquet(f"{scratch}/target")
+    expected = hourly.hourly_metrics_frame(tracking, topic).where(F.col("dates").between("2026-03-10", "2026-03-12"))
+    assert_same_rows(_metric_rows(back), _metric_rows(expected), "restated from ingest")
