@@ -18,6 +18,7 @@ TIME_UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-1[0-9A-Fa-f]{3}-[0-9A-Fa-f]
 UUID_EPOCH_OFFSET_SECONDS = 12219292800
 TICKS_PER_SECOND = 10_000_000
 
+# Fixed-width text form of a time, which sorts in time order; and the mark of an empty sink.
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MARK_SENTINEL = "0001-01-01 00:00:00"
 
