@@ -108,6 +108,16 @@ def accepted_events(tracking: DataFrame, extra_columns: list[str] | None = None)
     return finish_accepted(rows, extra_columns)
 
 
+def accepted_from_ingested(ingested: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+    """Accepted events from the ingested log, which is already free of exact repeats.
+
+    Only the metric columns are read, so Parquet skips the payload columns
+    entirely; no repeat-removal shuffle is needed.
+    """
+    keep = metric_columns(extra_columns)
+    return finish_accepted(ingested.where(accepted_filter()).select(*keep), extra_columns)
+
+
 def since_mark(tracking: DataFrame, since: str, until: str | None = None) -> DataFrame:
     """Rows with a job whose stored text ``ts`` is ``>= since`` (and ``< until``), text order."""
     cond = F.col("job_id").isNotNull() & F.col("ts").isNotNull() & (F.col("ts") >= F.lit(since))

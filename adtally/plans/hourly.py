@@ -208,8 +208,7 @@ def metrics_from_ingested(ingested: DataFrame, topic: DataFrame, updated_at: Col
     Reading the ingested table skips the repeat-removal shuffle, and a filter on
     ``event_date`` prunes whole date partitions before any file is opened.
     """
-    accepted = events.finish_accepted(ingested.where(events.accepted_filter()).select(*events.metric_columns()))
-    return metrics_from_events(accepted, topic, updated_at)
+    return metrics_from_events(events.accepted_from_ingested(ingested), topic, updated_at)
 
 
 def restate_dates_from_ingested(
