@@ -84,6 +84,16 @@ def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
     return df.select(*[f.name for f in schemas.TRACKING.fields], "event_time", "event_date")
 
 
+def tracking_from_messages(messages: DataFrame) -> DataFrame:
+    """Event rows back from change-feed messages (batch or stream), under the fixed schema.
+
+    Lets the rollup and the ingest consume the event log from a topic instead
+    of from files.
+    """
+    parsed = messages.select(F.from_json(F.col("value").cast("string"), schemas.TRACKING).alias("r"))
+    return parsed.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schemas.TRACKING.fields])
+
+
 def start_change_feed(
     stream: DataFrame, topic_path: str, checkpoint: str, topic: str = "tracking", trigger: dict | None = None
 ) -> StreamingQuery:

@@ -318,8 +318,7 @@ def test_change_feed_round_trip(spark, root, scratch):
     stream = ingest.read_tracking_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
     ingest.run_until_caught_up([ingest.start_change_feed(stream, f"{scratch}/topic", f"{scratch}/ckpt")])
     msgs = spark.read.parquet(f"{scratch}/topic")
-    parsed = msgs.select(F.from_json("value", schemas.TRACKING).alias("r")).select("r.*")
-    assert_same_rows(parsed.collect(), tracking.collect(), "change feed")
+    assert_same_rows(ingest.tracking_from_messages(msgs).collect(), tracking.collect(), "change feed")
     assert msgs.where(F.col("key") != F.get_json_object("value", "$.create_time")).count() == 0
 
 
