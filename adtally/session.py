@@ -53,6 +53,7 @@ def builder(app: str = "adtally", master: str | None = None) -> SparkSession.Bui
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and splits
     skewed join partitions (one job may carry a large share of all events).
+    Streaming deduplication state lives in RocksDB, so it can outgrow memory.
     """
     b = (
         SparkSession.builder.appName(app)
@@ -61,6 +62,10 @@ def builder(app: str = "adtally", master: str | None = None) -> SparkSession.Bui
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
     if master:
