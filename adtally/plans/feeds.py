@@ -15,6 +15,7 @@ from adtally.operators import jobs
 from adtally.plans.metrics import hourly_metrics_view
 from adtally.session import run_dir, use_utc
 from adtally.sources import topic as topics
+from adtally.sources.paths import path_exists
 from adtally.sources.tables import read_job_topic, read_table
 
 # Default topic naming: a prefix plus the table name, and the topic metric rows go to.
@@ -32,12 +33,9 @@ def extract_since(job_rows: DataFrame, last_id: int) -> DataFrame:
 
 def read_offset(spark: SparkSession, state_path: str, default: int = 0) -> int:
     """The last id stored by a previous poll, or ``default`` on the first poll."""
-    try:
-        row = spark.read.schema("last_id BIGINT").json(state_path).agg(F.max("last_id")).first()
-    except Exception as exc:  # a missing state folder means no poll has run yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return default
-        raise
+    if not path_exists(spark, state_path):
+        return default
+    row = spark.read.schema("last_id BIGINT").json(state_path).agg(F.max("last_id")).first()
     return default if row is None or row[0] is None else int(row[0])
 
 

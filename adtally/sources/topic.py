@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import schemas
+from adtally.sources.paths import path_exists
 
 
 def read_topic(
@@ -107,13 +108,10 @@ def publish(
         part.alias("partition"),
     ).repartition(partitions, "partition")
     # one row per topic partition: the offset the next message continues from
-    try:
+    if path_exists(spark, path):
         existing = spark.read.schema(schemas.TOPIC).parquet(path)
-        existing.limit(0).collect()
         base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("base"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    else:
         base = spark.createDataFrame([], "partition INT, base BIGINT")
     out = keyed.join(F.broadcast(base), "partition", "left").select(
         "key", "value", "topic", "partition",

@@ -24,6 +24,7 @@ from adtally.functions.eventtime import TEXT_TIME_FORMAT
 from adtally.operators import events, jobs, report
 from adtally.plans.hourly import metrics_from_events, write_hourly_batch
 from adtally.session import ensure_checkpoint_dir
+from adtally.sources.paths import path_exists
 
 TopicLoader = Callable[[], DataFrame]
 
@@ -153,12 +154,9 @@ def merge_job_images(spark: SparkSession, topic_batch: DataFrame, table_path: st
 
 
 def _read_keys(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(KEY_TABLE).parquet(table_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], KEY_TABLE)
-        raise
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], KEY_TABLE)
+    return spark.read.schema(KEY_TABLE).parquet(table_path)
 
 
 def read_job_keys(spark: SparkSession, table_path: str) -> DataFrame:
