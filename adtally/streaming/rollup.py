@@ -135,7 +135,9 @@ def merge_job_images(spark: SparkSession, topic_batch: DataFrame, table_path: st
     Only the hash buckets the batch touches are read and rewritten (dynamic
     partition overwrite), so a batch costs in proportion to its own ids'
     buckets. The merged buckets are checkpointed to the shared folder before
-    they overwrite the partitions they were read from.
+    they overwrite the partitions they were read from. ``buckets`` is part of
+    the table's layout: keep it fixed for the life of a table, and size it so a
+    bucket stays a comfortable rewrite (thousands on a large dimension).
     """
     ensure_checkpoint_dir(spark)
     fresh = _merge_state(_image_candidates(topic_batch), buckets).persist(StorageLevel.MEMORY_AND_DISK)
