@@ -33,6 +33,8 @@ def parse_text(raw: Column, target: T.DataType) -> Column:
 
 def rejects(raw: DataFrame, table: str, key: str, targets: dict[str, T.DataType]) -> DataFrame:
     """One row per non-empty raw text value that did not survive parsing into its target type."""
+    if not targets:
+        return raw.sparkSession.createDataFrame([], REJECT_SCHEMA)
     checks = [
         F.when(
             rejected(F.col(name), parse_text(F.col(name), target)),
@@ -49,15 +51,34 @@ def rejects(raw: DataFrame, table: str, key: str, targets: dict[str, T.DataType]
     )
 
 
+def conform_to_schema(raw: DataFrame, schema: T.StructType, table: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Coerce ``raw`` to ``schema``: (typed rows, rejected values).
+
+    Text columns are parsed into their target types (blank as NULL); columns of
+    another type are cast without failing; a target column the input lacks
+    becomes NULL. Every non-empty value that does not fit is reported.
+    """
+    present = {f.name: f.dataType for f in raw.schema.fields}
+    cols, targets = [], {}
+    for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(present[f.name], T.StringType):
+            cols.append(parse_text(F.col(f.name), f.dataType).alias(f.name))
+            if not isinstance(f.dataType, T.StringType):
+                targets[f.name] = f.dataType
+        else:
+            cols.append(try_cast(f.name, f.dataType.simpleString()).alias(f.name))
+    return raw.select(*cols), rejects(raw, table, key, targets)
+
+
 def conform_campaign(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Campaign's raw text fields typed as declared, plus the values that failed to convert.
 
     Datetime fields accept four text shapes, date fields two; amounts are
     DECIMAL(19,2), so values beyond 32 bits are kept exactly.
     """
-    typed = raw.select(*[parse_text(F.col(f.name), f.dataType).alias(f.name) for f in schemas.CAMPAIGN.fields])
-    targets = {f.name: f.dataType for f in schemas.CAMPAIGN.fields if not isinstance(f.dataType, T.StringType)}
-    return typed, rejects(raw, "campaign", "id", targets)
+    return conform_to_schema(raw, schemas.CAMPAIGN, "campaign", "id")
 
 
 def conform_campaign_rows(raw: DataFrame) -> DataFrame:

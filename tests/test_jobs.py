@@ -362,3 +362,25 @@ def test_ingested_log_gives_the_same_metrics_and_prunes_dates(spark, root, scrat
     back = spark.read.schema(schemas.HOURLY_METRICS).parquet(f"{scratch}/target")
     expected = hourly.hourly_metrics_frame(tracking, topic).where(F.col("dates").between("2026-03-10", "2026-03-12"))
     assert_same_rows(_metric_rows(back), _metric_rows(expected), "restated from ingest")
+
+
+def test_conform_to_schema_fills_missing_and_reports(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from adtally.operators.conform import conform_to_schema
+
+    # made-up rows for the test
+    raw = spark.createDataFrame([("1", "2026-03-01", "12"), ("2", "01/03/2026", "n/a"), ("3", "", "")], "id STRING, day STRING, n STRING")
+    schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("n", T.IntegerType()), T.StructField("extra", T.StringType())]
+    )
+    typed, rejected = conform_to_schema(raw, schema, "t", "id")
+    rows = sorted(typed.collect())
+    assert [tuple(r) for r in rows] == [
+        (1, dt.date(2026, 3, 1), 12, None),
+        (2, dt.date(2026, 3, 1), None, None),
+        (3, None, None, None),
+    ]
+    assert [tuple(r) for r in rejected.collect()] == [("t", "2", "n", "n/a")]
