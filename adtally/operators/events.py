@@ -30,6 +30,10 @@ def valid_uuid_rows(tracking: DataFrame) -> DataFrame:
     return tracking.where(is_time_uuid("create_time"))
 
 
+# Columns kept for a rejected key: enough to find and judge the row in the raw log.
+QUARANTINE_COLUMNS = ["create_time", "ts", "job_id", "custom_track"]
+
+
 def bad_uuid_rows(tracking: DataFrame) -> DataFrame:
     """Rows whose ``create_time`` is not a decodable version-1 UUID (NULL and empty included)."""
     return tracking.where(~is_time_uuid("create_time"))

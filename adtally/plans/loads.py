@@ -47,7 +47,7 @@ def decode_event_time(spark: SparkSession, root: str) -> DataFrame:
 def bad_uuid_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Tracking rows whose key is not a decodable time UUID, for inspection."""
     t = read_tracking(spark, root)
-    return events.bad_uuid_rows(t).select("create_time", "ts", "job_id", "custom_track")
+    return events.bad_uuid_rows(t).select(*events.QUARANTINE_COLUMNS)
 
 
 def events_since_mark(spark: SparkSession, root: str, since: str = "2026-03-15 00:00:00") -> DataFrame:
