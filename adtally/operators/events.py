@@ -122,11 +122,28 @@ def accepted_from_ingested(ingested: DataFrame, extra_columns: list[str] | None
     return finish_accepted(ingested.where(accepted_filter()).select(*keep), extra_columns)
 
 
+# Partition column for an event log laid out by the date part of its stored text time.
+STORED_DATE_COLUMN = "ts_date"
+
+
+def with_stored_date(tracking: DataFrame) -> DataFrame:
+    """Add ``ts_date``: the first ten characters of the stored time (NULL when ``ts`` is NULL).
+
+    Text order on ``ts`` implies the same order on this prefix, so a ``ts``
+    range can also be stated on ``ts_date`` and prune its partitions.
+    """
+    return tracking.withColumn(STORED_DATE_COLUMN, F.substring("ts", 1, 10))
+
+
 def since_mark(tracking: DataFrame, since: str, until: str | None = None) -> DataFrame:
     """Rows with a job whose stored text ``ts`` is ``>= since`` (and ``< until``), text order."""
     cond = F.col("job_id").isNotNull() & F.col("ts").isNotNull() & (F.col("ts") >= F.lit(since))
+    if STORED_DATE_COLUMN in tracking.columns:
+        cond = cond & (F.col(STORED_DATE_COLUMN) >= F.lit(since[:10]))
     if until is not None:
         cond = cond & (F.col("ts") < F.lit(until))
+        if STORED_DATE_COLUMN in tracking.columns:
+            cond = cond & (F.col(STORED_DATE_COLUMN) <= F.lit(until[:10]))
     return tracking.where(cond).select(*TRACKING_METRIC_COLUMNS)
 
 

@@ -23,12 +23,21 @@ def increment_rows(tracking: DataFrame, since: str | None = None, until: str | N
     """Tracking rows whose stored text ``ts`` lies in ``[since, until)`` (either bound optional).
 
     The bounds are plain comparisons on the stored column, so Parquet row-group
-    statistics can skip data outside the increment.
+    statistics can skip data outside the increment. When the log is laid out by
+    stored date (a ``ts_date`` partition column, see
+    :func:`adtally.operators.events.with_stored_date`), the same bounds on the
+    first ten characters are added: they follow from the text comparison, so
+    no row changes, but whole date folders outside the increment are skipped.
     """
+    dated = events.STORED_DATE_COLUMN in tracking.columns
     if since is not None:
         tracking = tracking.where(F.col("ts") >= F.lit(since))
+        if dated:
+            tracking = tracking.where(F.col(events.STORED_DATE_COLUMN) >= F.lit(since[:10]))
     if until is not None:
         tracking = tracking.where(F.col("ts") < F.lit(until))
+        if dated:
+            tracking = tracking.where(F.col(events.STORED_DATE_COLUMN) <= F.lit(until[:10]))
     return tracking
 
 

@@ -46,3 +46,24 @@ def test_ingested_rollup_reads_only_metric_columns(spark, data_dir, scratch):
     exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line and line.startswith("Arguments")]
     # the hourly aggregate and the job images: no repeat-removal shuffle
     assert len(exchanges) == 2
+
+
+def test_increment_prunes_stored_date_partitions(spark, data_dir, scratch):
+    from adtally.operators import events
+    from adtally.operators.report import METRIC_COLUMNS
+    from tests.compare import assert_same_rows
+
+    root = os.path.join(data_dir, "odd")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tracking, topic = read_tracking(spark, root), read_job_topic(spark, root)
+    events.with_stored_date(tracking).write.partitionBy(events.STORED_DATE_COLUMN).parquet(f"{scratch}/log")
+    dated = spark.read.parquet(f"{scratch}/log")
+    since, until = "2026-03-20 00:00:00", "2026-03-22 06:00:00"
+    got = hourly.hourly_metrics_frame(dated, topic, since=since, until=until)
+    plan = formatted_plan(got)
+    assert "PartitionFilters: [isnotnull(ts_date" in plan
+    expected = hourly.hourly_metrics_frame(tracking, topic, since=since, until=until)
+    cols = [c for c in METRIC_COLUMNS if c != "updated_at"]
+    assert_same_rows(got.select(*cols).collect(), expected.select(*cols).collect(), "pruned increment")
+    assert events.since_mark(dated, since).count() == events.since_mark(tracking, since).count()
+    assert got.count() > 0
