@@ -55,7 +55,7 @@ def hourly_metrics_frame(
     the UUID event time still decides each event's date and hour.
     """
     rows = increment_rows(tracking, since, until)
-    return metrics_from_events(events.accepted_events(rows), topic, updated_at)
+    return metrics_from_events(events.accepted_events(rows), jobs.job_dimension(topic), updated_at)
 
 
 def has_accepted_events(tracking: DataFrame) -> bool:
@@ -67,10 +67,14 @@ def has_accepted_events(tracking: DataFrame) -> bool:
     return not tracking.where(events.accepted_filter()).select("create_time").isEmpty()
 
 
-def metrics_from_events(accepted: DataFrame, topic: DataFrame, updated_at: Column | None = None) -> DataFrame:
-    """Roll accepted events up per hourly grain and attach each job's company."""
+def metrics_from_events(accepted: DataFrame, job_keys: DataFrame, updated_at: Column | None = None) -> DataFrame:
+    """Roll accepted events up per hourly grain and attach each job's company.
+
+    ``job_keys`` holds ``job_id, company_id, campaign_id, group_id``, one row per
+    job: the topic's current images, or a table kept current from the topic.
+    """
     metrics = rollup.hourly_rollup(accepted)
-    enriched = enrich.enrich_company(metrics, jobs.job_dimension(topic))
+    enriched = enrich.enrich_company(metrics, job_keys)
     return report.shape_output(enriched, updated_at)
 
 
@@ -223,7 +227,7 @@ def metrics_from_ingested(ingested: DataFrame, topic: DataFrame, updated_at: Col
     Reading the ingested table skips the repeat-removal shuffle, and a filter on
     ``event_date`` prunes whole date partitions before any file is opened.
     """
-    return metrics_from_events(events.accepted_from_ingested(ingested), topic, updated_at)
+    return metrics_from_events(events.accepted_from_ingested(ingested), jobs.job_dimension(topic), updated_at)
 
 
 def restate_dates_from_ingested(

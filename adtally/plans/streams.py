@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.operators import jobs
 from adtally.operators.report import read_report
 from adtally.plans.metrics import output_growth_snapshot
 from adtally.session import run_dir, use_utc
@@ -19,6 +20,15 @@ from adtally.sources.topic import read_topic_stream
 from adtally.streaming import ingest, rollup
 
 
+def _job_keys_from_topic(spark: SparkSession, root: str):
+    """A loader that replays the whole job topic for every micro-batch."""
+
+    def load() -> DataFrame:
+        return jobs.job_dimension(read_job_topic(spark, root))
+
+    return load
+
+
 def continuous_tracking_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event log into event-date partitions with event time; bad keys quarantined."""
     use_utc(spark)
@@ -35,7 +45,7 @@ def continuous_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "continuous_hourly_rollup")
     stream = ingest.read_tracking_stream(spark, ingest.single_file_source(table_path(root, "tracking")))
-    q = rollup.start_hourly_rollup(stream, lambda: read_job_topic(spark, root), f"{out}/report", f"{out}/checkpoint")
+    q = rollup.start_hourly_rollup(stream, _job_keys_from_topic(spark, root), f"{out}/report", f"{out}/checkpoint")
     ingest.run_until_caught_up([q])
     return rollup.final_rollup(read_report(spark, f"{out}/report"))
 
@@ -58,7 +68,7 @@ def record_growth(spark: SparkSession, report_path: str, log_path: str, epoch: i
     )
 
 
-def run_rollup_with_growth(spark: SparkSession, stream: DataFrame, load_topic, out: str) -> DataFrame:
+def run_rollup_with_growth(spark: SparkSession, stream: DataFrame, load_job_keys, out: str) -> DataFrame:
     """Run the streaming rollup into ``out`` and log the table's size after each written batch."""
     report_path, log_path = f"{out}/report", f"{out}/growth"
 
@@ -66,7 +76,7 @@ def run_rollup_with_growth(spark: SparkSession, stream: DataFrame, load_topic, o
         if written:
             record_growth(spark, report_path, log_path, epoch)
 
-    q = rollup.start_hourly_rollup(stream, load_topic, report_path, f"{out}/checkpoint", after_batch=record)
+    q = rollup.start_hourly_rollup(stream, load_job_keys, report_path, f"{out}/checkpoint", after_batch=record)
     ingest.run_until_caught_up([q])
     return spark.read.schema(GROWTH_LOG).parquet(log_path).select("batch_id", "measured_at", "total_events")
 
@@ -75,7 +85,7 @@ def output_growth(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming rollup and record the reporting table's total row count after each batch."""
     use_utc(spark)
     stream = ingest.read_tracking_stream(spark, ingest.single_file_source(table_path(root, "tracking")))
-    return run_rollup_with_growth(spark, stream, lambda: read_job_topic(spark, root), run_dir(spark, "output_growth"))
+    return run_rollup_with_growth(spark, stream, _job_keys_from_topic(spark, root), run_dir(spark, "output_growth"))
 
 
 def job_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,8 @@ from adtally.plans.hourly import metrics_from_events, write_hourly_batch
 from adtally.session import ensure_checkpoint_dir
 from adtally.sources.paths import path_exists
 
-TopicLoader = Callable[[], DataFrame]
+# Returns the job keys (job_id, company_id, campaign_id, group_id) for one micro-batch.
+JobKeysLoader = Callable[[], DataFrame]
 
 
 def distinct_accepted_rows(stream: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def batch_name(epoch: int) -> str:
 
 def start_hourly_rollup(
     stream: DataFrame,
-    load_topic: TopicLoader,
+    load_job_keys: JobKeysLoader,
     report_path: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -55,14 +56,17 @@ def start_hourly_rollup(
 ) -> StreamingQuery:
     """Append each micro-batch's partial hourly rows to the reporting table.
 
-    The job topic is re-read as a table for every batch, so job changes apply
-    from the next batch on. Late events go to their own event hour; nothing is
+    ``load_job_keys`` is called for every batch, so job changes apply from the
+    next batch on: pass the topic's current images
+    (``jobs.job_dimension(read_topic(...))``), or, where replaying the whole
+    topic each trigger is too costly, the table kept by
+    :func:`start_job_key_upsert`, which holds one row per job. Late events go to their own event hour; nothing is
     dropped, because no watermark is used.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
         stamp = F.to_timestamp(F.lit(_now_text()), TEXT_TIME_FORMAT)
-        metrics = metrics_from_events(events.finish_accepted(batch), load_topic(), stamp)
+        metrics = metrics_from_events(events.finish_accepted(batch), load_job_keys(), stamp)
         written = write_hourly_batch(metrics, report_path, batch_name(epoch))
         if after_batch is not None:
             after_batch(epoch, written)

@@ -51,7 +51,7 @@ def test_stream_rollup_equals_batch_across_restart_and_replay(spark, root, scrat
     parts = _split_files(spark, tracking, f"{scratch}/parts")
 
     def load():
-        return read_job_topic(spark, root)
+        return jobs.job_dimension(read_job_topic(spark, root))
 
     report_path, ckpt = f"{scratch}/report", f"{scratch}/ckpt"
 
@@ -306,7 +306,9 @@ def test_output_growth_logs_each_batch(spark, root, scratch):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     _split_files(spark, read_tracking(spark, root), f"{scratch}/src")
     stream = ingest.read_tracking_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
-    log = streams.run_rollup_with_growth(spark, stream, lambda: read_job_topic(spark, root), f"{scratch}/out")
+    log = streams.run_rollup_with_growth(
+        spark, stream, lambda: jobs.job_dimension(read_job_topic(spark, root)), f"{scratch}/out"
+    )
     totals = [r["total_events"] for r in log.orderBy("batch_id").collect()]
     assert len(totals) == 3 and totals == sorted(totals)
     assert totals[-1] == report.read_report(spark, f"{scratch}/out/report").count()
@@ -384,3 +386,16 @@ def test_conform_to_schema_fills_missing_and_reports(spark):
         (3, None, None, None),
     ]
     assert [tuple(r) for r in rejected.collect()] == [("t", "2", "n", "n/a")]
+
+
+def test_stream_rollup_with_upserted_job_keys(spark, root, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tracking, topic = read_tracking(spark, root), read_job_topic(spark, root)
+    keys_path = f"{scratch}/keys"
+    rollup.merge_job_images(spark, topic, keys_path)
+    _split_files(spark, tracking, f"{scratch}/src")
+    stream = ingest.read_tracking_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
+    q = rollup.start_hourly_rollup(stream, lambda: rollup.read_job_keys(spark, keys_path), f"{scratch}/report", f"{scratch}/ckpt")
+    ingest.run_until_caught_up([q])
+    got = rollup.final_rollup(report.read_report(spark, f"{scratch}/report"))
+    assert_same_rows(_metric_rows(got), _metric_rows(hourly.hourly_metrics_frame(tracking, topic)), "rollup with key table")
