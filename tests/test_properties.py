@@ -48,3 +48,22 @@ def test_counts_add_up_to_accepted_events(spark, data_dir):
     clicks = events.accepted_events(tracking).where(F.col("custom_track") == "click")
     spend = clicks.agg(F.sum(F.coalesce("bid", F.lit(0)))).first()[0]
     assert m.agg(F.sum("spend_hour")).first()[0] == spend
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2**60 - 1), st.integers(0, 2**48 - 1), st.booleans()), min_size=1, max_size=50))
+def test_uuid_time_matches_python_uuid(spark, cases):
+    import datetime as dt
+    import uuid
+
+    rows = []
+    for ticks, node, upper in cases:
+        u = uuid.UUID(
+            fields=(ticks & 0xFFFFFFFF, (ticks >> 32) & 0xFFFF, ((ticks >> 48) & 0x0FFF) | 0x1000, 0x80, 0, node)
+        )
+        text = str(u).upper() if upper else str(u)
+        seconds = (u.time - 0x01B21DD213814000) // 10_000_000
+        rows.append((text, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)))
+    df = spark.createDataFrame([(t,) for t, _ in rows], "create_time STRING")
+    got = [r[0] for r in df.select(events.uuid_event_time()).collect()]
+    assert got == [e for _, e in rows]
