@@ -9,7 +9,8 @@ leaves one row per grain for the company join.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.eventtime import MARK_SENTINEL, TEXT_TIME_FORMAT, format_time
 from adtally.operators import enrich, events, jobs, marks, report, rollup
+from adtally.sources.paths import path_exists
 
 
 def increment_rows(tracking: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
@@ -206,19 +208,51 @@ def restate_dates(
     stamp = F.to_timestamp(F.lit(_now_text()), TEXT_TIME_FORMAT)
     in_range = events.uuid_date_between(from_date, to_date)
     metrics = hourly_metrics_frame(tracking.where(in_range), topic, updated_at=stamp)
-    replace_dates(metrics, target_path)
+    replace_dates(metrics, target_path, from_date, to_date)
     return metrics
 
 
-def replace_dates(metrics: DataFrame, target_path: str) -> None:
-    """Write ``metrics`` into a ``dates``-partitioned table, replacing only the dates present."""
-    (
-        metrics.hint("rebalance", "dates")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dates")
-        .parquet(target_path)
-    )
+def replace_dates(metrics: DataFrame, target_path: str, from_date: str, to_date: str) -> None:
+    """Make the dates ``from_date..to_date`` of a ``dates``-partitioned table hold exactly ``metrics``.
+
+    Dates with rows are replaced by dynamic partition overwrite; dates of the
+    range that now have no rows are emptied by a static-partition overwrite
+    with no rows, so no stale row survives. The rollup is persisted while its
+    dates are listed (at most one per day of the range) and written.
+    """
+    spark = metrics.sparkSession
+    cached = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = {r["dates"] for r in cached.select("dates").distinct().collect()}
+        (
+            cached.hint("rebalance", "dates")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dates")
+            .parquet(target_path)
+        )
+    finally:
+        cached.unpersist()
+    first, last = date.fromisoformat(from_date), date.fromisoformat(to_date)
+    emptied = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    emptied = [d for d in emptied if d not in present]
+    if emptied and path_exists(spark, target_path):
+        _empty_dates(spark, metrics, target_path, emptied)
+
+
+def _empty_dates(spark: SparkSession, metrics: DataFrame, target_path: str, days: list[date]) -> None:
+    """Overwrite each of ``days`` with no rows, through a catalog table over the target folder."""
+    name = f"adtally_restate_{uuid.uuid4().hex}"
+    data_cols = [f for f in metrics.schema.fields if f.name != "dates"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    spark.sql(f"CREATE TABLE {name} ({ddl}, `dates` date) USING parquet PARTITIONED BY (dates) LOCATION '{target_path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+        for d in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (dates = DATE'{d.isoformat()}') SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def metrics_from_ingested(ingested: DataFrame, topic: DataFrame, updated_at: Column | None = None) -> DataFrame:
@@ -245,7 +279,7 @@ def restate_dates_from_ingested(
     stamp = F.to_timestamp(F.lit(_now_text()), TEXT_TIME_FORMAT)
     in_range = F.col("event_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))
     metrics = metrics_from_ingested(ingested.where(in_range), topic, stamp)
-    replace_dates(metrics, target_path)
+    replace_dates(metrics, target_path, from_date, to_date)
     return metrics
 
 

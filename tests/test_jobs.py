@@ -399,3 +399,22 @@ def test_stream_rollup_with_upserted_job_keys(spark, root, scratch):
     ingest.run_until_caught_up([q])
     got = rollup.final_rollup(report.read_report(spark, f"{scratch}/report"))
     assert_same_rows(_metric_rows(got), _metric_rows(hourly.hourly_metrics_frame(tracking, topic)), "rollup with key table")
+
+
+def test_restate_empties_dates_without_events(spark, root, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tracking, topic = read_tracking(spark, root), read_job_topic(spark, root)
+    target = f"{scratch}/target"
+    full = hourly.hourly_metrics_frame(tracking, topic).cache()
+    seed = full.where(F.col("dates").between("2026-03-28", "2026-03-30"))
+    # a made-up stale row on a day that has no events
+    stale = full.limit(1).withColumn("dates", F.lit("2026-04-02").cast("date"))
+    seed.unionByName(stale).write.partitionBy("dates").parquet(target)
+    hourly.restate_dates(tracking, topic, target, "2026-03-30", "2026-04-02")
+    after = spark.read.schema(schemas.HOURLY_METRICS).parquet(target)
+    assert after.where(F.col("dates") == "2026-04-02").count() == 0
+    kept = after.where(F.col("dates") < "2026-03-30")
+    assert_same_rows(_metric_rows(kept), _metric_rows(full.where(F.col("dates").between("2026-03-28", "2026-03-29"))), "kept")
+    redone = after.where(F.col("dates") == "2026-03-30")
+    assert_same_rows(_metric_rows(redone), _metric_rows(full.where(F.col("dates") == "2026-03-30")), "restated")
+    full.unpersist()
