@@ -418,3 +418,28 @@ def test_restate_empties_dates_without_events(spark, root, scratch):
     redone = after.where(F.col("dates") == "2026-03-30")
     assert_same_rows(_metric_rows(redone), _metric_rows(full.where(F.col("dates") == "2026-03-30")), "restated")
     full.unpersist()
+
+
+def test_topic_sink_stream_survives_restart(spark, root, scratch):
+    from adtally.sources.topic import read_topic_stream
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    raw = read_hourly_report(spark, root)
+    value = F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    msgs = raw.select(
+        F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("metrics").alias("topic"),
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    # materialize once: offsets and stamps must not change between the splits
+    msgs.write.parquet(f"{scratch}/msgs")
+    parts = _split_files(spark, spark.read.parquet(f"{scratch}/msgs"), f"{scratch}/parts")
+    topic_dir, table, ckpt = f"{scratch}/topic", f"{scratch}/table", f"{scratch}/ckpt"
+    spark.read.parquet(parts[0]).write.parquet(f"{topic_dir}/a")
+    stream = read_topic_stream(spark, "metrics", path=f"{topic_dir}/*", max_per_trigger=1)
+    ingest.run_until_caught_up([rollup.start_topic_sink(stream, table, ckpt)])
+    spark.read.parquet(parts[1]).write.parquet(f"{topic_dir}/b")
+    spark.read.parquet(parts[2]).write.parquet(f"{topic_dir}/c")
+    stream = read_topic_stream(spark, "metrics", path=f"{topic_dir}/*", max_per_trigger=1)
+    ingest.run_until_caught_up([rollup.start_topic_sink(stream, table, ckpt)])
+    assert_same_rows(report.read_report(spark, table).collect(), report.conform_report(raw).collect(), "topic sink stream")
