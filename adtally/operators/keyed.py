@@ -25,7 +25,13 @@ def latest_listing(search: DataFrame) -> DataFrame:
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """One whole row per ``key``; exact repeats collapse, and which of several differing
-    rows survives is left open (the event store keeps whichever write came last)."""
+    rows survives is left open (the event store keeps whichever write came last).
+
+    The greatest whole row wins, so the choice is repeatable; the aggregate
+    combines on the map side, so a key repeated across a third of the log
+    reaches the reducer once per task. (``dropDuplicates`` measured faster but,
+    composed with ``exceptAll``, failed to plan on Spark 4.1.)
+    """
     cols = df.columns
     agg = df.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("r"))
     return agg.select(*[F.col(f"r.{c}").alias(c) for c in cols])
