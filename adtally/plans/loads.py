@@ -152,7 +152,7 @@ def reference_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Dangling references between tables, one row per relation.
 
     A campaign reference matches when ``campaign.id``, as stored text, equals
-    the reference written as decimal text.
+    the referring id written as decimal text.
     """
     job = read_table(spark, root, "job")
     campaign = read_table(spark, root, "campaign")
