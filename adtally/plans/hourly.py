@@ -191,6 +191,26 @@ def run_incremental(
     return since, until, written
 
 
+def run_when_fresh(
+    spark: SparkSession,
+    tracking: DataFrame,
+    topic: DataFrame,
+    report_path: str,
+    report_rows: DataFrame,
+) -> tuple[str, str | None, bool] | None:
+    """One scheduling cycle: append an increment only if the source has newer events.
+
+    The gate compares the newest event time with the reporting table's newest
+    write; ``None`` means the gate was closed and nothing ran. Each increment is
+    stamped with its upper bound (the newest event plus one second), so the gate
+    stays closed until later events arrive.
+    """
+    gate = marks.freshness(tracking, report_rows).select("run").first()
+    if not gate["run"]:
+        return None
+    return run_incremental(spark, tracking, topic, report_path, report_rows)
+
+
 def restate_dates(
     tracking: DataFrame,
     topic: DataFrame,

@@ -443,3 +443,14 @@ def test_topic_sink_stream_survives_restart(spark, root, scratch):
     stream = read_topic_stream(spark, "metrics", path=f"{topic_dir}/*", max_per_trigger=1)
     ingest.run_until_caught_up([rollup.start_topic_sink(stream, table, ckpt)])
     assert_same_rows(report.read_report(spark, table).collect(), report.conform_report(raw).collect(), "topic sink stream")
+
+
+def test_cycle_runs_only_when_the_source_is_newer(spark, root, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tracking, topic = read_tracking(spark, root), read_job_topic(spark, root)
+    path = f"{scratch}/report"
+    empty = spark.createDataFrame([], schemas.HOURLY_METRICS)
+    first = hourly.run_when_fresh(spark, tracking, topic, path, empty)
+    assert first is not None and first[2] is True
+    again = hourly.run_when_fresh(spark, tracking, topic, path, report.read_report(spark, path))
+    assert again is None
