@@ -26,7 +26,7 @@ def duck_rows(root: str, sql: str):
     return cols, res.fetchall()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, data_dir, name, folder):
     root = os.path.join(data_dir, folder)
