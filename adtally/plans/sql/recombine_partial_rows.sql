@@ -14,7 +14,8 @@ WITH r AS (
            count(*) AS rows
     FROM r GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id
 )
+-- The mean bid rounds the decimal value of spend / clicks half-up (1.275 gives 1.28).
 SELECT job_id, dates, hours, publisher_id, campaign_id, group_id, company_id, disqualified_application,
        qualified_application, conversion, clicks, spend_hour,
-       CASE WHEN clicks > 0 THEN round(spend_hour / clicks, 2) ELSE 0.0 END AS bid_set, rows
+       CASE WHEN clicks > 0 THEN CAST(round(CAST(spend_hour / clicks AS DECIMAL(38,10)), 2) AS DOUBLE) ELSE 0.0 END AS bid_set, rows
 FROM m
