@@ -161,6 +161,7 @@ def test_delimited_loads_round_trip(spark, root, scratch):
 def test_company_lines_with_bad_integers_are_rejected(spark, scratch):
     path = f"{scratch}/bad.csv"
     header = ",".join(f.name for f in schemas.COMPANY.fields)
+    # made-up company lines for the test, one with a non-numeric integer field
     good = "1,a,,,,1,\"Acme, Inc\",1,0,x@example.test,1,1,1,1,,\"1,200\",15%,logo"
     bad = "2,a,,,,yes,B,1,0,,1,1,1,1,,,,"
     with open(path, "w", encoding="utf-8") as fh:
