@@ -43,8 +43,18 @@ def parse_job_images(topic: DataFrame) -> DataFrame:
 
 
 def valid_images(topic: DataFrame) -> DataFrame:
-    """Messages that carry a job image: a JSON object with a top-level integer id."""
-    return parse_job_images(topic).where(F.col("is_object") & F.col("job_id").isNotNull())
+    """Messages that carry a job image: a JSON object with a top-level integer id.
+
+    Parsing a struct yields a non-NULL ``id`` only from a JSON object, so the id
+    test alone selects valid images, without a second pass over the text to
+    check its shape.
+    """
+    text = F.col("value").cast("string")
+    j = F.from_json(text, schemas.JOB_KEYS)
+    parsed = topic.select("partition", "offset", "timestamp", j.alias("j")).select(
+        "partition", "offset", "timestamp", F.col("j.id").alias("job_id"), *[F.col(f"j.{k}").alias(k) for k in KEY_FIELDS]
+    )
+    return parsed.where(F.col("job_id").isNotNull())
 
 
 def _order_key() -> Column:
