@@ -38,3 +38,21 @@ def test_half_up_and_text_time(spark):
     assert [r[0] for r in df.select(round_half_up_long("x")).collect()] == [5, 4, 1, None]
     ts = spark.createDataFrame([(dt.datetime(2026, 3, 1, 9, 5, 7, 999999),)], "t TIMESTAMP")
     assert ts.select(format_time("t")).first()[0] == "2026-03-01 09:05:07"
+
+
+def test_freshness_edges(spark):
+    from adtally import schemas
+    from adtally.operators import marks
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # made-up rows for the test: one decodable key at 2024-01-01 10:00:00
+    tracking = spark.createDataFrame([("86789000-a88c-11ee-8000-000000000001",), ("junk",)], "create_time STRING")
+    no_events = spark.createDataFrame([], "create_time STRING")
+    empty_report = spark.createDataFrame([], schemas.HOURLY_METRICS)
+    written = spark.createDataFrame([(dt.datetime(2024, 1, 1, 10, 0, 0, 500000),)], "updated_at TIMESTAMP")
+    row = marks.freshness(tracking, empty_report).first()
+    assert row["source_high_water"] == dt.datetime(2024, 1, 1, 10) and row["sink_high_water"] is None and row["run"]
+    assert marks.freshness(no_events, empty_report).first()["run"] is False
+    same = marks.freshness(tracking, written).first()
+    assert same["sink_high_water"] == dt.datetime(2024, 1, 1, 10) and same["run"] is False and same["lag_seconds"] == 0
+    assert marks.mark_text(marks.sink_high_water(empty_report)).first()["mark"] == "0001-01-01 00:00:00"
