@@ -340,6 +340,10 @@ def recombine_partial_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Why an accepted event gets no company, in the order the checks apply.
+REASONS = ("unknown_job", "job_without_group", "campaign_mismatch", "group_mismatch", "matched")
+
+
 def unmatched_events_report(spark: SparkSession, root: str) -> DataFrame:
     """Why accepted events get no company: count per first reason that applies."""
     acc = _accepted(spark, root)
@@ -365,9 +369,6 @@ def unmatched_events_report(spark: SparkSession, root: str) -> DataFrame:
     ).select("o.reason", "o.events")
 
 
-REASONS = ("unknown_job", "job_without_group", "campaign_mismatch", "group_mismatch", "matched")
-
-
 def unknown_job_events(spark: SparkSession, root: str) -> DataFrame:
     """Jobs with accepted events but no image in the job topic, with counts and time range."""
     acc = _accepted(spark, root)
