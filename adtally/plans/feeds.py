@@ -109,11 +109,12 @@ def publish_metrics_topic(spark: SparkSession, root: str) -> DataFrame:
     out = f"{run_dir(spark, 'publish_metrics_topic')}/topic"
     msgs = metric_messages(hourly_metrics_view(spark, root))
     keyed = msgs.select(
-        *METRIC_KEY,
         F.to_json(F.struct(*METRIC_KEY), {"dateFormat": "yyyy-MM-dd"}).alias("key"),
         "value",
         F.lit(METRICS_TOPIC).alias("topic"),
     )
-    keyed.repartition("key").write.mode("overwrite").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select(*METRIC_KEY, "value")
+    topics.publish(keyed, path=out)
+    back = spark.read.schema(schemas.TOPIC).parquet(out)
+    value = F.col("value").cast("string")
+    parsed = F.from_json(value, schemas.HOURLY_METRICS, {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd HH:mm:ss"})
+    return back.select(parsed.alias("m"), value.alias("value")).select(*[F.col(f"m.{c}").alias(c) for c in METRIC_KEY], "value")
