@@ -74,7 +74,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, k
     """
     chosen = (
         labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-        .select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label"))
+        .select(F.col(key).alias("_key"), F.col(label).alias("label"))
         .orderBy(F.xxhash64("_key"), "_key")
         .limit(rows)
     )

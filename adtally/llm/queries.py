@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.llm import bpe, decontamination, simhash, url_filter
+from adtally.llm import bpe, decontamination, language, neighbours, quality, secret_scan, sharding, simhash, toxicity, url_filter
 from adtally.llm.frames import table
 
 
@@ -37,3 +37,33 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats passages of benchmark items."""
     return decontamination.contamination_report(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document from its lines."""
+    return quality.document_quality(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document from its clauses."""
+    return toxicity.document_toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document from its letters."""
+    return language.document_languages(table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Strings in the documents that look like credentials, each judged secret or harmless."""
+    return secret_scan.secret_report(table(spark, root, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest other vectors of every twentieth embedding."""
+    return neighbours.neighbour_search(table(spark, root, "embeddings"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """A uniform shuffle of the documents into equal shards."""
+    return sharding.document_shards(table(spark, root, "documents"))
