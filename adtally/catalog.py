@@ -6,7 +6,7 @@ holding the tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
-from adtally.plans import feeds, ingest, loads, metrics, reporting, streams
+from adtally.plans import feeds, ingest, loads, metrics, reporting, reviews, streams
 
 JOBS = {
     "hourly_metrics": metrics.hourly_metrics,
@@ -64,6 +64,11 @@ JOBS = {
     "job_feed_quality_report": feeds.job_feed_quality_report,
     "job_key_changes": feeds.job_key_changes,
     "publish_metrics_topic": feeds.publish_metrics_topic,
+    "publisher_hourly_anomalies": reviews.publisher_hourly_anomalies,
+    "job_company_history": reviews.job_company_history,
+    "visitor_sessions": reviews.visitor_sessions,
+    "last_click_attribution": reviews.last_click_attribution,
+    "backfill_report_company": reviews.backfill_report_company,
     "incremental_hourly_append": reporting.incremental_hourly_append,
     "restate_date_range": reporting.restate_date_range,
     "compact_hourly_report": reporting.compact_hourly_report,

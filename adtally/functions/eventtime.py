@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 8-4-4-4-12 hex digits of either case, version digit 1.
-TIME_UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-1[0-9A-Fa-f]{3}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+TIME_UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-1[0-9A-Fa-f]{3}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
 # Seconds from the UUID epoch (1582-10-15) to the Unix epoch, and ticks per second.
 UUID_EPOCH_OFFSET_SECONDS = 12219292800

@@ -30,7 +30,7 @@ def valid_uuid_rows(tracking: DataFrame) -> DataFrame:
     return tracking.where(is_time_uuid("create_time"))
 
 
-# Columns kept for a rejected key: enough to find and judge the row in the raw log.
+# What the list of rejected keys shows of each row.
 QUARANTINE_COLUMNS = ["create_time", "ts", "job_id", "custom_track"]
 
 

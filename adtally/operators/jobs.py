@@ -14,47 +14,46 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtally import schemas
 
 KEY_FIELDS = ["company_id", "campaign_id", "group_id"]
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def job_keys_of(text: Column) -> Column:
+    """The job keys of one JSON object; NULL for any other text.
+
+    The text is parsed as the only element of an array, so anything after the
+    object (a second object, a stray brace, words) makes it invalid, where
+    parsing a struct alone would stop at the object's end.
+    """
+    only = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schemas.JOB_KEYS), STRICT_JSON)
+    return F.when(F.size(only) == 1, F.get(only, F.lit(0)))
+
 
 def parse_job_images(topic: DataFrame) -> DataFrame:
-    """Parse each message: ``text``, ``is_object`` and the four integer job keys.
+    """Parse each message: ``is_null``, ``is_object`` and the four integer job keys.
 
     Fields that are not JSON integers (quoted, non-numeric, missing) read NULL.
     """
-    text = F.col("value").cast("string")
     parsed = topic.select(
         "partition", "offset", "timestamp",
-        text.alias("text"),
+        F.col("value").isNull().alias("is_null"),
+        job_keys_of(F.col("value").cast("string")).alias("j"),
     )
     return parsed.select(
-        "partition", "offset", "timestamp",
-        F.col("text").isNull().alias("is_null"),
-        F.json_object_keys("text").isNotNull().alias("is_object"),
-        F.from_json("text", schemas.JOB_KEYS).alias("j"),
-    ).select(
-        "partition", "offset", "timestamp", "is_null", "is_object",
+        "partition", "offset", "timestamp", "is_null", F.col("j").isNotNull().alias("is_object"),
         F.col("j.id").alias("job_id"),
         *[F.col(f"j.{k}").alias(k) for k in KEY_FIELDS],
     )
 
 
 def valid_images(topic: DataFrame) -> DataFrame:
-    """Messages that carry a job image: a JSON object with a top-level integer id.
-
-    Parsing a struct yields a non-NULL ``id`` only from a JSON object, so the id
-    test alone selects valid images, without a second pass over the text to
-    check its shape.
-    """
-    text = F.col("value").cast("string")
-    j = F.from_json(text, schemas.JOB_KEYS)
-    parsed = topic.select("partition", "offset", "timestamp", j.alias("j")).select(
-        "partition", "offset", "timestamp", F.col("j.id").alias("job_id"), *[F.col(f"j.{k}").alias(k) for k in KEY_FIELDS]
-    )
-    return parsed.where(F.col("job_id").isNotNull())
+    """Messages that carry a job image: a JSON object with a top-level integer id."""
+    return parse_job_images(topic).where(F.col("job_id").isNotNull()).drop("is_null", "is_object")
 
 
 def _order_key() -> Column:

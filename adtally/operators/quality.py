@@ -17,7 +17,7 @@ from adtally.operators.events import accepted_filter, rest_digest
 from adtally.schemas import EVENT_TYPES
 
 # A readable stored time: date, space or 'T', time, optional fraction of 1-6 digits.
-READABLE_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+READABLE_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Gaps between stored and event time that count as late or early delivery, in seconds.
 LATE_SECONDS = 60

@@ -43,14 +43,15 @@ def poll_new_jobs(spark: SparkSession, job_rows: DataFrame, state_path: str, out
     """One poll: write rows newer than the stored last id, then store the new last id.
 
     Returns (previous last id, new last id). The offset is stored only after the
-    rows are written, so a failed poll is simply repeated.
+    rows are written, so a failed poll is simply repeated; earlier ids stay beside
+    it, and the greatest counts.
     """
     last_id = read_offset(spark, state_path)
     new_rows = extract_since(job_rows, last_id)
     new_rows.write.mode("overwrite").parquet(out_path)
     top = spark.read.schema(new_rows.schema).parquet(out_path).agg(F.max("id")).first()[0]
     new_last = last_id if top is None else int(top)
-    spark.createDataFrame([(new_last,)], "last_id BIGINT").coalesce(1).write.mode("overwrite").json(state_path)
+    spark.createDataFrame([(new_last,)], "last_id BIGINT").coalesce(1).write.mode("append").json(state_path)
     return last_id, new_last
 
 

@@ -112,12 +112,10 @@ def write_hourly_batch(
 def quarantine_bad_uuids(tracking: DataFrame, path: str) -> None:
     """Write the rows whose key is not a version-1 UUID, repeats kept, for inspection.
 
-    The rollup's quarantine keeps the key, stored time, job and type of each
-    rejected row; the raw log still holds the full rows. Reading four columns
-    instead of all of them keeps this pass from doubling the job's I/O (the
-    full rows are quarantined by the ingest job).
+    Rows are kept whole: one whose key is empty or ``n/a`` could not be found
+    again in the raw log, so only its copy here can be repaired and replayed.
     """
-    events.bad_uuid_rows(tracking).select(*events.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(path)
+    events.bad_uuid_rows(tracking).write.mode("overwrite").parquet(path)
 
 
 def run_hourly_metrics(

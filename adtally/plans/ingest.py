@@ -55,7 +55,7 @@ def ingest_partitioned(tracking: DataFrame, out_path: str, quarantine_path: str)
 
 
 def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(*INGESTED_COLUMNS)
+    return spark.read.schema(schemas.INGESTED).parquet(out_path).select(*INGESTED_COLUMNS)
 
 
 def tracking_ingest_partitioned(spark: SparkSession, root: str) -> DataFrame:

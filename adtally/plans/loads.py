@@ -17,7 +17,7 @@ from adtally.operators import conform, events, keyed, marks, quality
 from adtally.operators.report import conform_report
 from adtally.session import run_dir, use_utc
 from adtally.sources import delimited
-from adtally.sources.tables import read_hourly_report, read_table, read_tracking
+from adtally.sources.tables import read_hourly_report, read_table, read_tracking, read_tracking_by_date
 
 ALL_TABLES = ["tracking", "job", "job_feed", "campaign", "company", "publisher", "ad_group", "search", "hourly_report"]
 
@@ -52,7 +52,7 @@ def bad_uuid_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def events_since_mark(spark: SparkSession, root: str, since: str = "2026-03-15 00:00:00") -> DataFrame:
     """The increment read: rows with a job and stored text time ``>= since``, eight columns."""
-    return events.since_mark(read_tracking(spark, root), since)
+    return events.since_mark(read_tracking_by_date(spark, root), since)
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +78,13 @@ def search_keyed_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_search_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Five rows of the keyed listings with the smallest job ids (repeatable)."""
-    return keyed.preview(keyed.latest_listing(read_table(spark, root, "search")), "job_id", 5)
+    """Five rows of the keyed listings with the smallest job ids (repeatable).
+
+    The five ids are found first, so only their rows are reduced to the latest.
+    """
+    search = read_table(spark, root, "search")
+    first = keyed.preview(search.select("job_id").distinct(), "job_id", 5)
+    return keyed.preview(keyed.latest_listing(search.join(F.broadcast(first), "job_id", "left_semi").select(*search.columns)), "job_id", 5)
 
 
 def tracking_keyed_load(spark: SparkSession, root: str) -> DataFrame:
@@ -245,10 +250,20 @@ def _typed_sources(spark: SparkSession, root: str) -> dict[str, tuple[T.StructTy
     }
 
 
+def _forget_elsewhere(spark: SparkSession, table: str, location: str) -> None:
+    """Drop the declaration of ``table`` if its files are not at ``location``. Tables with a location are
+    external, so their files stay."""
+    if spark.catalog.tableExists(table):
+        stated = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+        if not stated.rstrip("/").endswith(location.split(":", 1)[-1].lstrip("/")):
+            spark.sql(f"DROP TABLE {table}")
+
+
 def declare_tables(spark: SparkSession, root: str, location: str) -> DataFrame:
     """Create the namespaces and typed Parquet tables under ``location`` and fill empty ones.
 
-    Tables that already exist keep their rows, so declaring twice loads once.
+    Tables that already exist there keep their rows, so declaring twice loads once.
+    A declaration of the same name over another folder is replaced; its files stay.
     Returns ``namespace, table_name, records`` for every declared table.
     """
     use_utc(spark)
@@ -260,6 +275,7 @@ def declare_tables(spark: SparkSession, root: str, location: str) -> DataFrame:
             schema, rows, parts = sources[t]
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+            _forget_elsewhere(spark, f"`{ns}`.`{t}`", f"{location}/{ns}/{t}")
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{ns}`.`{t}` ({cols}) USING parquet{partitioned} "
                 f"LOCATION '{location}/{ns}/{t}'"

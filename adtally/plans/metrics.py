@@ -146,22 +146,20 @@ def top_publishers_by_clicks(spark: SparkSession, root: str) -> DataFrame:
 def hourly_totals_gapfilled(spark: SparkSession, root: str) -> DataFrame:
     """Every UTC hour from the first to the last accepted event, zeros where nothing happened.
 
-    The hour spine is generated by ``sequence`` from the one-row span and
-    exploded; it holds one row per hour of the span, independent of event volume.
+    Each hour with events is followed by the empty hours up to the next one. That works
+    on one row per hour, whatever the number of events.
     """
     acc = _accepted(spark, root).withColumn("hour_start", F.date_trunc("hour", "event_time"))
     per_hour = acc.groupBy("hour_start").agg(
         F.count("*").alias("events"), rollup.count_of(rollup.CLICK).alias("clicks"), rollup.click_spend().alias("spend")
     )
-    span = per_hour.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).where(F.col("lo").isNotNull())
-    spine = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    filled = spine.join(per_hour, "hour_start", "left")
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("hour_start").over(Window.orderBy("hour_start"))
+    last = F.coalesce(following - hour, F.col("hour_start"))
+    filled = per_hour.withColumn("last", last).withColumn("at", F.explode(F.sequence("hour_start", "last", hour)))
+    counted = lambda c: F.when(F.col("at") == F.col("hour_start"), F.col(c)).otherwise(0).cast("bigint").alias(c)
     return filled.select(
-        F.to_date("hour_start").alias("dates"),
-        F.hour("hour_start").alias("hours"),
-        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
-        F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"),
-        F.coalesce("spend", F.lit(0)).cast("bigint").alias("spend"),
+        F.to_date("at").alias("dates"), F.hour("at").alias("hours"), counted("events"), counted("clicks"), counted("spend")
     )
 
 
@@ -176,7 +174,7 @@ def category_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
         rollup.click_spend().alias("spend"),
         (rollup.count_of(rollup.QUALIFIED) + rollup.count_of(rollup.UNQUALIFIED)).alias("applications"),
     )
-    listings = keyed.latest_listing(read_table(spark, root, "search")).select("job_id", "major_category")
+    listings = keyed.latest_listing(read_table(spark, root, "search").select("job_id", "row_index", "major_category")).drop("row_index")
     joined = per_job.join(listings, "job_id", "left")
     return joined.groupBy("major_category", "dates").agg(
         F.sum("clicks").cast("bigint").alias("clicks"),
@@ -191,7 +189,7 @@ def campaign_budget_pacing(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("raw_id"), "budget_total"
     )
     campaigns = campaigns.select(
-        F.when(F.col("raw_id").rlike(r"^[+-]?[0-9]+$"), try_cast("raw_id", "bigint")).alias("campaign_id"),
+        F.when(F.col("raw_id").rlike(r"^[+-]?[0-9]+\z"), try_cast("raw_id", "bigint")).alias("campaign_id"),
         "budget_total",
     )
     spend = (
@@ -392,5 +390,3 @@ def output_growth_snapshot(spark: SparkSession, report_path: str) -> DataFrame:
     """Total rows in a reporting table written by the jobs here."""
     return read_report(spark, report_path).agg(F.count("*").alias("total_events"))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]

@@ -15,6 +15,7 @@ from adtally.operators import jobs
 from adtally.operators.report import read_report
 from adtally.plans.metrics import output_growth_snapshot
 from adtally.session import run_dir, use_utc
+from adtally.sources.paths import path_exists
 from adtally.sources.tables import read_job_topic, table_path
 from adtally.sources.topic import read_topic_stream
 from adtally.streaming import ingest, rollup
@@ -33,7 +34,7 @@ def continuous_tracking_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event log into event-date partitions with event time; bad keys quarantined."""
     use_utc(spark)
     out = run_dir(spark, "continuous_tracking_ingest")
-    stream = ingest.read_tracking_stream(spark, ingest.single_file_source(table_path(root, "tracking")))
+    stream = ingest.read_tracking_stream(spark, ingest.stream_source(spark, table_path(root, "tracking")))
     ingest.run_until_caught_up(
         ingest.start_tracking_ingest(stream, f"{out}/events", f"{out}/quarantine", f"{out}/checkpoint")
     )
@@ -44,10 +45,10 @@ def continuous_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event log through the hourly rollup; returns the appended rows merged per grain."""
     use_utc(spark)
     out = run_dir(spark, "continuous_hourly_rollup")
-    stream = ingest.read_tracking_stream(spark, ingest.single_file_source(table_path(root, "tracking")))
+    stream = ingest.read_tracking_stream(spark, ingest.stream_source(spark, table_path(root, "tracking")))
     q = rollup.start_hourly_rollup(stream, _job_keys_from_topic(spark, root), f"{out}/report", f"{out}/checkpoint")
     ingest.run_until_caught_up([q])
-    return rollup.final_rollup(read_report(spark, f"{out}/report"))
+    return rollup.final_rollup(read_report(spark, f"{out}/report"), jobs.job_dimension(read_job_topic(spark, root)))
 
 
 GROWTH_LOG = "batch_id BIGINT, measured_at TIMESTAMP, total_events BIGINT"
@@ -78,20 +79,22 @@ def run_rollup_with_growth(spark: SparkSession, stream: DataFrame, load_job_keys
 
     q = rollup.start_hourly_rollup(stream, load_job_keys, report_path, f"{out}/checkpoint", after_batch=record)
     ingest.run_until_caught_up([q])
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], GROWTH_LOG)
     return spark.read.schema(GROWTH_LOG).parquet(log_path).select("batch_id", "measured_at", "total_events")
 
 
 def output_growth(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming rollup and record the reporting table's total row count after each batch."""
     use_utc(spark)
-    stream = ingest.read_tracking_stream(spark, ingest.single_file_source(table_path(root, "tracking")))
+    stream = ingest.read_tracking_stream(spark, ingest.stream_source(spark, table_path(root, "tracking")))
     return run_rollup_with_growth(spark, stream, _job_keys_from_topic(spark, root), run_dir(spark, "output_growth"))
 
 
 def job_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the job topic into a keyed job-key table, newest image per id."""
     out = run_dir(spark, "job_dimension_upsert")
-    stream = read_topic_stream(spark, "job_feed", path=ingest.single_file_source(table_path(root, "job_feed")))
+    stream = read_topic_stream(spark, "job_feed", path=ingest.stream_source(spark, table_path(root, "job_feed")))
     q = rollup.start_job_key_upsert(stream, f"{out}/keys", f"{out}/checkpoint")
     ingest.run_until_caught_up([q])
     return rollup.read_job_keys(spark, f"{out}/keys")
@@ -100,7 +103,7 @@ def job_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
 def tracking_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Publish the event log (snapshot, then later files) as JSON messages; returns the topic."""
     out = run_dir(spark, "tracking_change_feed")
-    stream = ingest.read_tracking_stream(spark, ingest.single_file_source(table_path(root, "tracking")))
+    stream = ingest.read_tracking_stream(spark, ingest.stream_source(spark, table_path(root, "tracking")))
     q = ingest.start_change_feed(stream, f"{out}/topic", f"{out}/checkpoint")
     ingest.run_until_caught_up([q])
     return spark.read.parquet(f"{out}/topic").select("key", "value", "topic")

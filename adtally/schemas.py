@@ -176,3 +176,6 @@ GRAIN = ["job_id", "dates", "hours", "publisher_id", "campaign_id", "group_id"]
 
 # Event types the metrics count, matched exactly (case and spaces matter).
 EVENT_TYPES = ("click", "conversion", "qualified", "unqualified")
+
+# The ingested event log: accepted rows with the time and date decoded from their key.
+INGESTED = T.StructType([*TRACKING.fields, T.StructField("event_time", T.TimestampType()), T.StructField("event_date", T.DateType())])

@@ -43,6 +43,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streaming state outgrow memory: use RocksDB unless the session names another provider."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBacked" in spark.conf.get(setting, "HDFSBacked"):
+        spark.conf.set(setting, ROCKSDB)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/adtally/{name}/{uuid.uuid4().hex}"
@@ -62,10 +72,7 @@ def builder(app: str = "adtally", master: str | None = None) -> SparkSession.Bui
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.ui.enabled", "false")
     )
     if master:

@@ -28,6 +28,12 @@ def read_tracking(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tracking")
 
 
+def read_tracking_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The event log with the columns of its folders too, so that a log laid out by stored
+    date (``ts_date``) can be read for some dates only."""
+    return spark.read.schema(schemas.TRACKING).parquet(table_path(root, "tracking"))
+
+
 def read_job_topic(spark: SparkSession, root: str) -> DataFrame:
     """The whole job topic, from the earliest to the latest offset."""
     return read_table(spark, root, "job_feed")

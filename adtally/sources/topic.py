@@ -106,7 +106,7 @@ def publish(
         F.col("value").cast("binary").alias("value"),
         "topic",
         part.alias("partition"),
-    ).repartition(partitions, "partition")
+    )
     # one row per topic partition: the offset the next message continues from
     if path_exists(spark, path):
         existing = spark.read.schema(schemas.TOPIC).parquet(path)

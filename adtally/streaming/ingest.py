@@ -20,14 +20,19 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally import schemas
 from adtally.functions.eventtime import uuid_event_time
 from adtally.operators.events import bad_uuid_rows, rest_digest, valid_uuid_rows
+from adtally.session import keep_state_on_disk
+from adtally.sources.paths import filesystem
 from adtally.sources.topic import json_messages
 
 
-def single_file_source(path: str) -> str:
-    """A file-stream source path for one file: a one-name glob in its folder.
+def stream_source(spark: SparkSession, path: str) -> str:
+    """The path to stream a table from: a folder as it is, a lone file as a one-name glob.
 
-    The file source lists folders, so a lone file is addressed through a glob.
+    The file source lists folders, so a lone file is addressed through its own.
     """
+    fs, location = filesystem(spark, path)
+    if fs.getFileStatus(location).isDirectory():
+        return path
     folder, _, name = path.rstrip("/").rpartition("/")
     return f"{folder}/{{{name}}}"
 
@@ -47,6 +52,10 @@ def distinct_accepted_stream(stream: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["create_time", "_row"]).select(*cols, t.alias("event_time"), F.to_date(t).alias("event_date"))
 
 
+#: Files that one trigger of the ingest writes for a date, at most.
+FILES_PER_DATE = 4
+
+
 def _apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -54,9 +63,15 @@ def _apply_trigger(writer, trigger: dict | None):
 def start_tracking_ingest(
     stream: DataFrame, out_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
-    """Start the two sinks of the ingest: accepted rows by event date, and the quarantine."""
+    """Start the two sinks of the ingest: accepted rows by event date, and the quarantine.
+
+    Each trigger's rows are gathered by date, so it adds ``FILES_PER_DATE`` files to a date at most.
+    """
+    keep_state_on_disk(stream.sparkSession)
+    near = F.pmod(F.xxhash64("create_time"), F.lit(FILES_PER_DATE))
     accepted = _apply_trigger(
         distinct_accepted_stream(stream)
+        .repartition("event_date", near)
         .writeStream.format("parquet")
         .partitionBy("event_date")
         .option("checkpointLocation", f"{checkpoint}/accepted"),
@@ -80,7 +95,7 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
     """Accepted rows as committed by the file sink (event_date comes from the folder)."""
-    df = spark.read.parquet(out_path)
+    df = spark.read.schema(schemas.INGESTED).parquet(out_path)
     return df.select(*[f.name for f in schemas.TRACKING.fields], "event_time", "event_date")
 
 

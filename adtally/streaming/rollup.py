@@ -21,10 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally import schemas
 from adtally.functions.conform import parse_date, parse_timestamp, round_half_up_long
 from adtally.functions.eventtime import TEXT_TIME_FORMAT
-from adtally.operators import events, jobs, report
+from adtally.operators import enrich, events, jobs, report
 from adtally.plans.hourly import metrics_from_events, write_hourly_batch
-from adtally.session import ensure_checkpoint_dir
-from adtally.sources.paths import path_exists
+from adtally.session import keep_state_on_disk
+from adtally.sources import versioned
 
 # Returns the job keys (job_id, company_id, campaign_id, group_id) for one micro-batch.
 JobKeysLoader = Callable[[], DataFrame]
@@ -71,6 +71,7 @@ def start_hourly_rollup(
         if after_batch is not None:
             after_batch(epoch, written)
 
+    keep_state_on_disk(stream.sparkSession)
     writer = distinct_accepted_rows(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -79,9 +80,13 @@ def _now_text() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def final_rollup(report_rows: DataFrame) -> DataFrame:
-    """Partial rows summed per hourly grain, the mean bid recomputed from the totals."""
-    merged = report.recombine(report_rows)
+def final_rollup(report_rows: DataFrame, job_keys: DataFrame) -> DataFrame:
+    """Partial rows summed per hourly grain, the mean bid recomputed from the totals.
+
+    The company is attached anew from the current ``job_keys``: a job may have
+    moved between batches, and its partial rows then name different companies.
+    """
+    merged = enrich.enrich_company(report.recombine(report_rows).drop("company_id"), job_keys)
     exact_bid = F.expr(
         "CAST(CASE WHEN clicks > 0 THEN ((200 * spend_hour + clicks) div (2 * clicks)) / 100.0 ELSE 0 END AS DOUBLE)"
     )
@@ -98,18 +103,18 @@ def final_rollup(report_rows: DataFrame) -> DataFrame:
 
 # --- job keys kept current from the job topic -------------------------------------------
 
-KEY_TABLE_BUCKETS = 16
-
 IMAGE = schemas.flat_schema(
     "offset BIGINT, partition INT, timestamp TIMESTAMP, company_id BIGINT, campaign_id BIGINT, group_id BIGINT"
 )
 KEY_TABLE = T.StructType(
-    schemas.flat_schema("job_id BIGINT, bucket INT, min_partition INT, max_partition INT").fields
+    schemas.flat_schema("job_id BIGINT, min_partition INT, max_partition INT").fields
     + [T.StructField("by_offset", IMAGE), T.StructField("by_time", IMAGE)]
 )
+#: Versions of the key table that a running stream leaves for readers that still have them open.
+VERSIONS_KEPT = 3
 
 
-def _merge_state(rows: DataFrame, buckets: int) -> DataFrame:
+def _merge_state(rows: DataFrame) -> DataFrame:
     """Fold image candidates per id: the highest-offset image, the latest image and the
     partitions seen. All three are associative, so merging batch by batch gives the
     same result as one pass over the whole topic."""
@@ -118,7 +123,7 @@ def _merge_state(rows: DataFrame, buckets: int) -> DataFrame:
         F.max("max_partition").alias("max_partition"),
         F.max_by("by_offset", F.col("by_offset.offset")).alias("by_offset"),
         F.max_by("by_time", F.struct("by_time.timestamp", "by_time.partition", "by_time.offset")).alias("by_time"),
-    ).withColumn("bucket", F.pmod(F.xxhash64("job_id"), F.lit(buckets)).cast("int"))
+    )
 
 
 def _image_candidates(topic_batch: DataFrame) -> DataFrame:
@@ -133,50 +138,39 @@ def _image_candidates(topic_batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_job_images(spark: SparkSession, topic_batch: DataFrame, table_path: str, buckets: int = KEY_TABLE_BUCKETS) -> None:
-    """Upsert one batch of job images into the keyed table.
+def merge_job_images(spark: SparkSession, topic_batch: DataFrame, table_path: str) -> str | None:
+    """Upsert one batch of job images into the keyed table; returns the version published.
 
-    Only the hash buckets the batch touches are read and rewritten (dynamic
-    partition overwrite), so a batch costs in proportion to its own ids'
-    buckets. The merged buckets are checkpointed to the shared folder before
-    they overwrite the partitions they were read from. ``buckets`` is part of
-    the table's layout: keep it fixed for the life of a table, and size it so a
-    bucket stays a comfortable rewrite (thousands on a large dimension).
+    The merged table (six numbers and two stamps per job) is written once, to a new
+    folder, and published by a marker. A crash before that leaves the old version in
+    place, and replaying the batch gives the same table again.
     """
-    ensure_checkpoint_dir(spark)
-    fresh = _merge_state(_image_candidates(topic_batch), buckets).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = _merge_state(_image_candidates(topic_batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if fresh.isEmpty():
-            return
-        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        existing = _read_keys(spark, table_path).where(F.col("bucket").isin(touched))
-        merged = _merge_state(existing.select(*fresh.columns).unionByName(fresh), buckets).select(
-            *[f.name for f in KEY_TABLE.fields]
-        )
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
+            return None
+        return versioned.replace(_merge_state(versioned.read_current(spark, table_path, KEY_TABLE).unionByName(fresh)), table_path)
     finally:
         fresh.unpersist()
 
 
-def _read_keys(spark: SparkSession, table_path: str) -> DataFrame:
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], KEY_TABLE)
-    return spark.read.schema(KEY_TABLE).parquet(table_path)
-
-
 def read_job_keys(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed table as ``job_id, company_id, campaign_id, group_id``, one row per id."""
-    t = _read_keys(spark, table_path)
+    t = versioned.read_current(spark, table_path, KEY_TABLE)
     win = F.when(F.col("min_partition") != F.col("max_partition"), F.col("by_time")).otherwise(F.col("by_offset"))
     return t.select("job_id", *[win[k].alias(k) for k in jobs.KEY_FIELDS])
 
 
-def start_job_key_upsert(
-    stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, buckets: int = KEY_TABLE_BUCKETS
-) -> StreamingQuery:
+def start_job_key_upsert(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the keyed table current from the job topic. Versions that this run published and
+    replaced are removed, except for the last ``VERSIONS_KEPT``."""
+    published: list[str] = []
+
     def upsert(batch: DataFrame, epoch: int) -> None:
-        merge_job_images(batch.sparkSession, batch, table_path, buckets)
+        if version := merge_job_images(batch.sparkSession, batch, table_path):
+            published.append(version)
+        while len(published) > VERSIONS_KEPT:
+            versioned.discard(batch.sparkSession, table_path, published.pop(0))
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -67,7 +67,7 @@ def test_stream_rollup_equals_batch_across_restart_and_replay(spark, root, scrat
     copy(parts[0], "d")
     stream = ingest.read_tracking_stream(spark, f"{src}/*", max_files_per_trigger=1)
     ingest.run_until_caught_up([rollup.start_hourly_rollup(stream, load, report_path, ckpt)])
-    got = rollup.final_rollup(report.read_report(spark, report_path))
+    got = rollup.final_rollup(report.read_report(spark, report_path), jobs.job_dimension(read_job_topic(spark, root)))
     expected = hourly.hourly_metrics_frame(tracking, read_job_topic(spark, root))
     assert_same_rows(_metric_rows(got), _metric_rows(expected), "stream rollup")
 
@@ -103,8 +103,8 @@ def test_two_increments_recombine_to_one_batch(spark, root, scratch):
     hourly.run_incremental(spark, tracking, topic, path_a, rows_after_first, until=end)
     path_b = f"{scratch}/one"
     hourly.run_incremental(spark, tracking, topic, path_b, empty, until=end)
-    two = rollup.final_rollup(report.read_report(spark, path_a))
-    one = rollup.final_rollup(report.read_report(spark, path_b))
+    two = rollup.final_rollup(report.read_report(spark, path_a), jobs.job_dimension(read_job_topic(spark, root)))
+    one = rollup.final_rollup(report.read_report(spark, path_b), jobs.job_dimension(read_job_topic(spark, root)))
     assert_same_rows(_metric_rows(two), _metric_rows(one), "increments")
 
 
@@ -398,7 +398,7 @@ def test_stream_rollup_with_upserted_job_keys(spark, root, scratch):
     stream = ingest.read_tracking_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
     q = rollup.start_hourly_rollup(stream, lambda: rollup.read_job_keys(spark, keys_path), f"{scratch}/report", f"{scratch}/ckpt")
     ingest.run_until_caught_up([q])
-    got = rollup.final_rollup(report.read_report(spark, f"{scratch}/report"))
+    got = rollup.final_rollup(report.read_report(spark, f"{scratch}/report"), jobs.job_dimension(read_job_topic(spark, root)))
     assert_same_rows(_metric_rows(got), _metric_rows(hourly.hourly_metrics_frame(tracking, topic)), "rollup with key table")
 
 
