@@ -164,12 +164,25 @@ def _distinct(marked: list[tuple[str, bool, int, float]]) -> list[Term]:
 
 
 def _fitted(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Base and slope of a logistic curve from summed weight to toxicity, by Newton's method, drawn towards the defaults."""
+    """Base and slope of a logistic curve from summed weight to toxicity, drawn towards the defaults.
+
+    Newton's method, each step halved until it improves the fit: whole steps run away
+    where the weights part toxic from clean documents almost perfectly.
+    """
     x, usual, pull = np.stack([np.ones(len(weights)), np.minimum(weights, 3)], axis=1), np.array([-4.0, 8.0]), 0.5
+
+    def loss(b: np.ndarray) -> float:
+        z = x @ b
+        return float((np.logaddexp(0, z) - toxic * z).sum() + pull / 2 * ((b - usual) ** 2).sum())
+
     b = usual.copy()
-    for _ in range(30):
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ b, -30, 30)))
-        b = b + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull * np.eye(2), x.T @ (toxic - p) - pull * (b - usual))
+        slope, bend = x.T @ (toxic - p) - pull * (b - usual), (x * (p * (1 - p))[:, None]).T @ x + pull * np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        while loss(b + step) > loss(b) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        b = b + step
     return float(b[0]), float(b[1])
 
 

@@ -101,3 +101,11 @@ def test_language_of_held_out_documents(spark):
     odd = {everything[r.doc_id][0]: r for r in found if r.doc_id >= len(rows)}
     assert [odd[t].lang_pred for t in (None, "", "...", "🙂")] == ["und"] * 4 and odd["a\x00b"].lang_pred in own
     assert {r.lang_pred for r in language.document_languages(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
+
+
+@pytest.mark.parametrize(("clean", "toxic", "hidden"), [(10_000, 1_300, 0), (10_000, 1_300, 60), (50, 50, 0), (20, 0, 0), (0, 20, 0)])
+def test_curve_stays_sound_where_weights_part_the_classes(clean, toxic, hidden):
+    rng = np.random.default_rng(1)
+    weights = np.concatenate([np.zeros(clean), rng.uniform(0.4, 6, toxic), np.zeros(hidden)])
+    base, slope = toxicity._fitted(weights, np.arange(len(weights)) >= clean)
+    assert base < -2 and base + slope * 1.0 > 0
