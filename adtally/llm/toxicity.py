@@ -29,8 +29,10 @@ from adtally.llm.frames import crc32_of, labelled_sample, portions, rows_of
 #: Labelled documents that insults are learned from, and learned insults, at most.
 TRAINING_ROWS = 12_000
 LEXICON = 2000
-#: A learned insult occurs in so many toxic documents at least, and in so many times the share of them as of clean ones.
+#: A learned insult occurs in so many toxic documents and this share of them at least (rarer words may stand out only
+#: because a toxic text has near copies), and in so many times the share of them as of clean ones.
 SUPPORT = 8
+COMMON = 0.02
 CONTRAST = 12
 STEMS = (4, 5, 6, 7, 8)
 
@@ -137,7 +139,8 @@ def stems(text: str) -> set[tuple[str, bool]]:
 
 
 def learn_terms(sample: DataFrame) -> list[Term]:
-    """Words and beginnings that mark toxic documents, counted over the sample on the executors."""
+    """Words and beginnings that mark toxic documents, counted over the sample on the executors. Equal texts count once."""
+    sample = sample.dropDuplicates(["text", "label"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 0):
@@ -150,7 +153,7 @@ def learn_terms(sample: DataFrame) -> list[Term]:
     ratio = totals.get(False, 0) / max(totals.get(True, 0), 1)
     counted = sample.mapInArrow(work, "stem string, whole boolean, toxic long, clean long").groupBy("stem", "whole").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     contrast = F.col("toxic") * ratio / (F.col("clean") + 0.5)
-    marked = counted.withColumn("contrast", contrast).where((F.col("toxic") >= SUPPORT) & (F.col("contrast") >= CONTRAST)).orderBy(F.desc("toxic"), "stem", "whole").limit(LEXICON).collect()
+    marked = counted.withColumn("contrast", contrast).where((F.col("toxic") >= max(SUPPORT, COMMON * totals.get(True, 0))) & (F.col("contrast") >= CONTRAST)).orderBy(F.desc("toxic"), "stem", "whole").limit(LEXICON).collect()
     return _distinct([(r.stem, r.whole, r.toxic, math.log(r.contrast)) for r in marked])
 
 
