@@ -9,7 +9,6 @@ nearest profile gives the language.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +27,8 @@ UNKNOWN = "und"
 GAP = 1
 
 
-@cache
 def letters() -> np.ndarray:
-    """By code point: the lower-case letter's code point, or ``GAP``."""
+    """By code point: the lower-case letter's code point, or ``GAP``. Each task builds it once."""
     table = np.full(0x110000, GAP, np.int64)
     for code in range(0x30000):
         c = chr(code)
@@ -39,9 +37,9 @@ def letters() -> np.ndarray:
     return table
 
 
-def runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def runs(text: bytes, folded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of one to three letters (a word's edges count as one) and how often each occurs."""
-    codes = letters()[np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)]
+    codes = folded[np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)]
     codes = np.concatenate([[GAP], codes, [GAP]])
     codes = codes[np.append(True, (codes[1:] != GAP) | (codes[:-1] != GAP))]
     if len(codes) < 2:
@@ -57,9 +55,9 @@ class Model(NamedTuple):
     known: np.ndarray  # runs in any profile, ascending
     places: np.ndarray  # rank of each run in each language; the last row is for runs in no profile
 
-    def predict(self, text: bytes) -> tuple[str, float]:
+    def predict(self, text: bytes, folded: np.ndarray) -> tuple[str, float]:
         """The nearest language, and by what share its distance is below the next one's."""
-        values, counts = runs(text)
+        values, counts = runs(text, folded)
         if not len(values) or not self.languages:
             return UNKNOWN, 0.0
         top = np.lexsort((values, -counts))[:RANKS]
@@ -77,12 +75,13 @@ def train(sample: DataFrame) -> Model:
     summed per language, and only the top ``RANKS`` of each come back."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folded = letters()
         for batch in portions(batches, 0):
             together: dict[str, list[bytes]] = {}
             for text, label in zip(rows_of(batch.column(0)), batch.column(1).to_pylist()):
                 together.setdefault(label, []).append(text)
             for label, texts in together.items():
-                values, counts = runs(b"\n".join(texts))
+                values, counts = runs(b"\n".join(texts), folded)
                 yield pa.RecordBatch.from_arrays([pa.array([label] * len(values), pa.string()), pa.array(values), pa.array(counts)], ["language", "run", "n"])
 
     counted = sample.mapInArrow(work, "language string, run long, n long").groupBy("language", "run").agg(F.sum("n").alias("n"))
@@ -100,8 +99,9 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
     letter, NULL included. Repeated rows each give a row; other columns are not read."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folded = letters()
         for batch in portions(batches, 1):
-            found = [model.predict(t) for t in rows_of(batch.column(1))]
+            found = [model.predict(t, folded) for t in rows_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], [key, "lang_pred", "score"])
 
     outputs = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
