@@ -74,8 +74,8 @@ def visitor_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) ->
     """Each visitor's events grouped into visits that end with a pause longer than the gap."""
     use_utc(spark)
     seen = events.accepted_events(read_tracking(spark, root), ["uid"]).where(_known_visitor())
-    # a session window ends before its gap is over; event times are whole seconds, so one more includes it
-    visit = F.session_window("event_time", f"{gap_seconds + 1} seconds")
+    # an event exactly one gap after the last still joins the window
+    visit = F.session_window("event_time", f"{gap_seconds} seconds")
     applied = rollup.count_of(rollup.QUALIFIED) + rollup.count_of(rollup.UNQUALIFIED)
     return seen.groupBy("uid", visit).agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("events"),
