@@ -38,13 +38,22 @@ FEATURES = ("length", "digits", "capitals", "transitions", "variety", "covered",
 
 
 def findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id``, ``place`` (0-based word), ``value``, ``before`` and ``after`` (the text beside it) of every candidate."""
+    """``id``, ``place`` (0-based word), ``value``, ``before`` and ``after`` (the text beside it) of every candidate.
+
+    A word may hold several, as addresses and JSON without spaces do; each has what
+    stands between it and its neighbours in the word beside it.
+    """
     words = docs.select(F.col(key).alias("id"), F.split(F.col(text), r"\s+").alias("words"))
     placed = words.select("id", "words", F.posexplode_outer("words").alias("place", "word")).where(F.length("word") >= SHORTEST)
-    found = placed.withColumn("value", F.regexp_extract("word", CANDIDATE, 1)).where(F.col("value").rlike("[0-9]"))
     beside = lambda i: F.coalesce(F.get("words", F.col("place") + i), F.lit(""))
-    before = F.concat_ws(" ", beside(-2), beside(-1), F.call_function("substring_index", F.col("word"), F.col("value"), F.lit(1)))
-    return found.select("id", "place", "value", before.alias("before"), beside(1).alias("after"))
+    parted = placed.select(
+        "id", "place", F.concat_ws(" ", beside(-2), beside(-1), F.lit("")).alias("earlier"), beside(1).alias("later"),
+        F.split("word", CANDIDATE).alias("gaps"), F.regexp_extract_all("word", F.lit(CANDIDATE)).alias("values"),
+    )
+    found = parted.select("*", F.posexplode_outer("values").alias("at", "value")).where(F.col("value").rlike("[0-9]"))
+    before = F.concat(F.when(F.col("at") == 0, F.col("earlier")).otherwise(""), F.get("gaps", F.col("at")))
+    after = F.when(F.col("at") == F.size("values") - 1, F.col("later")).otherwise(F.get("gaps", F.col("at") + 1))
+    return found.select("id", "place", "value", before.alias("before"), after.alias("after"))
 
 
 def _share(pattern: str, of: Column) -> Column:
