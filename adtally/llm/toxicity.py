@@ -121,7 +121,7 @@ def weigh(text: str, matcher) -> float:
     for start in sorted(hits):
         if start < done:
             continue
-        before = max(text.rfind(mark, 0, start) for mark in ".!?;\n") + 1
+        before = max(text.rfind(mark, max(done, 0), start) for mark in ".!?;\n") + 1
         after = CLAUSE_END.search(text, start)
         done = after.start() if after else len(text)
         state = 0

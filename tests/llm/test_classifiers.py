@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -109,3 +110,11 @@ def test_curve_stays_sound_where_weights_part_the_classes(clean, toxic, hidden):
     weights = np.concatenate([np.zeros(clean), rng.uniform(0.4, 6, toxic), np.zeros(hidden)])
     base, slope = toxicity._fitted(weights, np.arange(len(weights)) >= clean)
     assert base < -2 and base + slope * 1.0 > 0
+
+
+def test_a_long_text_is_read_clause_by_clause_in_linear_time():
+    model = toxicity.Model([toxicity.Term("idiot", True, 1.0)])
+    text = "He said you are an idiot, \nyou idiot\n" * 50_000
+    started = time.monotonic()
+    assert toxicity.weigh(text, model.matcher()) == pytest.approx(50_000 * (0.6 * 1.5 + 1.5))
+    assert time.monotonic() - started < 20
