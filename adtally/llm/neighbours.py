@@ -133,7 +133,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, depth: int = DEPT
 
     # of equal vectors only the k + 1 smallest keys can be among any query's nearest k
     alike = Window.partitionBy("vector")
-    first = rows.select("id", "vector").withColumn("place", F.row_number().over(alike.orderBy("id"))).where(F.col("place") <= 2 * k + 2).dropDuplicates(["vector", "id"])
+    first = rows.select("id", "vector").withColumn("place", F.dense_rank().over(alike.orderBy("id"))).where(F.col("place") <= k + 1).dropDuplicates(["vector", "id"])
     copies = kept(first.withColumn("same", F.min("id").over(alike)), "copies")
     distinct = copies.where(F.col("id") == F.col("same")).select("id", "vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)

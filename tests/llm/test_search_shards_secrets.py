@@ -18,6 +18,7 @@ def test_neighbours_against_brute_force(spark):
     rows = {i: [float(x) for x in rng.normal(size=8).astype(np.float32) * (1 + i % 3)] for i in range(1, 900)}
     rows |= {i: rows[20] for i in range(900, 1000)}  # one vector with a hundred copies
     odd = [(2000, None), (2020, [0.0] * 8), (2040, [1.0] * 7 + [None]), (2060, [1.0] * 7 + [float("nan")]), (2080, [float("inf")] * 8), (2100, [1.0, 2.0]), (None, [1.0] * 8), (20, rows[20])]
+    odd += [(900, rows[20])] * 60  # a row that repeats leaves room for the other copies
     frame = spark.createDataFrame([(i, v, 0) for i, v in [*rows.items(), *odd]], "vec_id long, embedding array<float>, rank int")
     found: dict = {}
     for r in neighbours.neighbour_search(frame).orderBy("query_id", "rank").collect():
@@ -72,4 +73,19 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[80] == "use [secret] here, [secret]" and masked[84] == "password=[secret] and password=[secret]"
     assert all(masked[i] == texts[i] for i in (50, 81, 82, 83))
     assert secret_scan.secret_report(docs.limit(0)).count() == 0
-    assert secret_scan.redacted(docs.where("doc_id > 80 and doc_id < 84")).count() == 3
+
+
+def test_every_candidate_of_a_word_is_found(spark):
+    # credentials made up for the test
+    text = 'see {"order":"123456789012","password":"hunter2hunter2","note":"nothing-to-see"},https://host?token=a1b2c3d4e5f6a7b8 end'
+    found = secret_scan.findings(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("value").collect()
+    assert [(r.place, r.value, r.before, r.after) for r in found] == [
+        (1, "123456789012", ' see {"order":"', '","password":"'),
+        (1, "a1b2c3d4e5f6a7b8", "://host?token=", "end"),
+        (1, "hunter2hunter2", '","password":"', '","note":"'),
+    ]
+
+
+def test_documents_without_secrets_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(81, None), (82, ""), (83, "plain words")], "doc_id long, text string")
+    assert {tuple(r) for r in secret_scan.redacted(docs).collect()} == {tuple(r) for r in docs.collect()}
