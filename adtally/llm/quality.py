@@ -22,8 +22,9 @@ from adtally.llm.frames import crc32_of, labelled_sample, portions, rows_of
 
 #: Labelled documents that a model is fitted on, at most.
 TRAINING_ROWS = 4000
-#: Training cuts documents into runs of so many lines.
+#: Training cuts documents into runs of so many lines, and takes so many runs at most.
 RUN = 64
+TRAINING_RUNS = 20_000
 ROUNDS = 300
 PENALTY = 1e-5
 #: Documents that score less are rejected.
@@ -137,12 +138,6 @@ class Model(NamedTuple):
 
 def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights and transitions of greatest likelihood, by gradient steps of adapted size (Adam)."""
-    runs, own = [], []
-    for n, label in zip(counts.tolist(), labels.tolist()):
-        cut = [RUN] * (n // RUN) + [n % RUN] * (n % RUN > 0)
-        runs += cut
-        own += [label] * len(cut)
-    counts, labels = np.array(runs), np.array(own)
     truth = np.repeat(labels, counts)
     seen = np.diag([float(((counts - 1) * (labels == k)).sum()) for k in (0, 1)])
     size = features.shape[1]
@@ -156,7 +151,8 @@ def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[n
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text") -> Model:
-    """Fit on at most ``rows`` labelled documents (1: good). Their lines are read on the executors.
+    """Fit on at most ``rows`` labelled documents (1: good), and ``TRAINING_RUNS`` runs of their lines, which
+    are read on the executors.
 
     Without labels the model knows nothing and scores every text 0.5.
     """
@@ -164,16 +160,18 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 0):
             lines = read_lines(rows_of(batch.column(0)))
-            features = np.split(lines.features.astype("<f4"), np.cumsum(lines.counts)[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in features], pa.binary()), batch.column(1)], ["lines", "label"])
+            texts = np.split(lines.features.astype("<f4"), np.cumsum(lines.counts)[:-1])
+            runs = [(x[at : at + RUN].tobytes(), good, at == 0) for x, good in zip(texts, batch.column(1).to_pylist()) for at in range(0, len(x), RUN)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*runs), (pa.binary(), pa.int32(), pa.bool_()))], ["lines", "label", "first"])
 
-    found = labelled_sample(docs, labels, label, rows, key, text).mapInArrow(work, "lines binary, label int").collect()
+    runs = labelled_sample(docs, labels, label, rows, key, text).mapInArrow(work, "lines binary, label int, first boolean")
+    found = runs.orderBy(F.xxhash64("lines"), "label", "first").limit(TRAINING_RUNS).collect()
     width = 1 + len(OWN) + 2 * len(BESIDE)
     if not found:
         return Model(np.zeros(width), np.zeros((2, 2)), 0.5)
     features = [np.frombuffer(r.lines, "<f4").reshape(-1, width) for r in found]
     truth = np.array([r.label for r in found])
-    return Model(*fit(np.vstack(features).astype(float), np.array([len(f) for f in features]), truth), float(truth.mean()))
+    return Model(*fit(np.vstack(features).astype(float), np.array([len(f) for f in features]), truth), float(truth[[r.first for r in found]].mean()))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
