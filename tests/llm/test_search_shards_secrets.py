@@ -81,7 +81,7 @@ def test_every_candidate_of_a_word_is_found(spark):
     found = secret_scan.findings(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("value").collect()
     assert [(r.place, r.value, r.before, r.after) for r in found] == [
         (1, "123456789012", ' see {"order":"', '","password":"'),
-        (1, "a1b2c3d4e5f6a7b8", "://host?token=", "end"),
+        (1, "a1b2c3d4e5f6a7b8", '"},https://host?token=', "end"),
         (1, "hunter2hunter2", '","password":"', '","note":"'),
     ]
 
