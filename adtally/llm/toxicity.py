@@ -49,22 +49,26 @@ WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
 class Transducer(NamedTuple):
-    """``moves[state][class]`` is the next state and the factor put out."""
+    """``moves[state][class]`` is the next state and the factor put out.
+
+    In a state of ``waiting``, threats are held back; they count once it is left.
+    """
 
     moves: tuple[tuple[tuple[int, float], ...], ...]
+    waiting: frozenset[int] = frozenset()
 
 
-def transducer(states: int, moves: dict[tuple[int, int], tuple[int, float]]) -> Transducer:
+def transducer(states: int, moves: dict[tuple[int, int], tuple[int, float]], waiting: frozenset[int] = frozenset()) -> Transducer:
     """Classes without a move keep the state and put out 1."""
-    return Transducer(tuple(tuple(moves.get((s, c), (s, 1.0)) for c in range(6)) for s in range(states)))
+    return Transducer(tuple(tuple(moves.get((s, c), (s, 1.0)) for c in range(6)) for s in range(states)), waiting)
 
 
 #: A negation weakens what follows within three words.
 NEGATED = transducer(4, {(s, c): (3 if c == NEGATION else max(s - 1, 0), 0.3 if s and c in (INSULT, THREAT) else 1.0) for s in range(4) for c in range(6)})
 #: After a verb of speech the words are someone else's.
 REPORTED = transducer(2, {(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.6), (1, THREAT): (1, 0.5)})
-#: An insult weighs more, and a threat weighs anything, only against someone.
-AIMED = transducer(2, {(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5), (0, THREAT): (0, 0.0)})
+#: An insult weighs more, and a threat weighs anything, only against someone. A threat may name its target after it.
+AIMED = transducer(3, {(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5), (0, THREAT): (2, 1.0), (2, TARGET): (1, 1.0)}, frozenset({2}))
 
 
 def compose(*parts: Transducer) -> Transducer:
@@ -76,7 +80,8 @@ def compose(*parts: Transducer) -> Transducer:
         steps = [p.moves[s][c] for p, s in zip(parts, state)]
         return number[tuple(s for s, _ in steps)], math.prod(f for _, f in steps)
 
-    return Transducer(tuple(tuple(move(s, c) for c in range(6)) for s in states))
+    waiting = frozenset(number[s] for s in states if any(x in p.waiting for p, x in zip(parts, s)))
+    return Transducer(tuple(tuple(move(s, c) for c in range(6)) for s in states), waiting)
 
 
 GRAMMAR = compose(NEGATED, REPORTED, AIMED)
@@ -124,11 +129,17 @@ def weigh(text: str, matcher) -> float:
         before = max(text.rfind(mark, max(done, 0), start) for mark in ".!?;\n") + 1
         after = CLAUSE_END.search(text, start)
         done = after.start() if after else len(text)
-        state = 0
+        state, held = 0, 0.0
         for word in WORD.finditer(text, before, done):
             term = hits.get(word.start())
             state, factor = GRAMMAR.moves[state][term.kind if term else CLASSES.get(word.group(), OTHER)]
-            total += factor * term.weight if term else 0
+            weight = factor * term.weight if term else 0
+            if state not in GRAMMAR.waiting:
+                total, held = total + held + weight, 0.0
+            elif term and term.kind == THREAT:
+                held += weight
+            else:
+                total += weight
     return total
 
 

@@ -82,7 +82,8 @@ def test_toxicity_of_held_out_documents(spark):
     ("text", "weight"),
     [
         ("You are an idiot.", 1.5), ("What an idiot.", 1.0), ("You are not an idiot.", 0.45), ("She said he was an idiot", 0.9),
-        ("I will kill you", 0.0), ("You I will kill", 1.0), ("Kill the lights.", 0.0), ("idiotic", 0.0), ("You. Idiot", 1.0), ("", 0.0),
+        ("I will kill you", 1.0), ("You I will kill", 1.0), ("Kill the lights.", 0.0),
+        ("I will not kill you", 0.3), ("Kill the lights. You know", 0.0), ("Kill the idiot", 1.0), ("Kill, kill you", 2.0), ("idiotic", 0.0), ("You. Idiot", 1.0), ("", 0.0),
     ],
 )
 def test_clauses_are_weighed_in_context(text, weight):
