@@ -218,6 +218,11 @@ def fingerprint_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int = 3, radius: int = 2, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without those whose group has a smaller key."""
-    surplus = near_duplicates(docs, words, radius, key).where(F.col(key) > F.col("component")).select(key)
-    return docs.join(surplus, key, "left_anti").select(docs.columns)
+    """One row of ``docs`` from each group: that with the smallest key, NULL coming last.
+
+    Rows are numbered, so that of rows with one key, repeated rows included, just one stays.
+    """
+    numbered = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered, words, radius, "_row").join(numbered.select("_row", F.col(key).alias("_key")), "_row")
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("_key").isNull().alias("unnamed"), "_key", "_row")).alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)

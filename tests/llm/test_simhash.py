@@ -78,6 +78,12 @@ def test_one_of_each_keeps_the_smallest_key_and_all_columns(spark):
     assert simhash.one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_keeps_one_of_repeated_and_unnamed_rows(spark):
+    rows = [(1, "a b c d")] * 5 + [(2, "a b c d"), (2, "words that stand alone")] + [(None, "no key has this text")] * 3 + [(None, "a b c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sorted(map(tuple, simhash.one_of_each(docs).collect()), key=str) == [(1, "a b c d"), (2, "words that stand alone"), (None, "no key has this text")]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(5, 5), (100, 101), (101, 100), (None, 3)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
