@@ -1,7 +1,7 @@
 """Secret scanning with a random forest that weeds out false positives.
 
 Long strings with digits are candidates: keys and passwords, but also checksums,
-serial numbers and paths. A forest judges each by its length, how often its
+serial numbers and paths. So is whatever is assigned to a credential's name. A forest judges each by its length, how often its
 characters change class, how much of it is dictionary words, how path-like it is,
 and the words beside it. It is trained on labelled findings; where none are given,
 on those whose form or assignment leaves no doubt.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.frames import kept
@@ -22,8 +22,11 @@ from adtally.llm.frames import kept
 SHORTEST = 12
 CANDIDATE = rf"([A-Za-z0-9+/_\-]{{{SHORTEST},}})"
 #: Names that credentials are assigned to, and forms that issuers give their keys.
-CREDENTIAL = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential)"
+CREDENTIAL = r"(?i)(passw|pwd|secret(?!ar)|token(?!i[sz])|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|credential)"
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_\w{36}|^xox[abprs]-|^sk_(live|test)_|^AIza[\w\-]{35}$"
+#: A credential's name with all that stands between it and its value on the same line, and the value.
+ASSIGNMENT = CREDENTIAL + r"[\w.\-]{0,64}\\?[\"']?[ \t]*(?:=>|={1,3}|:=|:(?!:))[ \t]*(?:(?:bearer|basic)[ \t]+)?"
+VALUE = r"(?:\"[^\"\n]+\"|'[^'\n]+'|\\?[\"']?[^\s\"']+)"
 #: Words before values that are no secrets, and forms that none has.
 HARMLESS = r"(?i)(sha\d*|md5|commit|checksum|digest|uuid|order|invoice|phone|card|isbn|version)"
 PLAIN = r"^[0-9\-/]+$|^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"
@@ -40,6 +43,32 @@ FEATURES = ("length", "digits", "capitals", "transitions", "variety", "covered",
 def findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``place`` (0-based word), ``value``, ``before`` and ``after`` (the text beside it) of every candidate.
 
+    ``assigned`` marks those that are candidates only because a credential's name stands before them.
+    """
+    return long_strings(docs, key, text).withColumn("assigned", F.lit(False)).union(assigned_values(docs, key, text).withColumn("assigned", F.lit(True)))
+
+
+def assigned_values(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Values of any length assigned to a credential's name, up to the closing quote or white space, without
+    those that ``long_strings`` finds. ``before`` is the name with the sign between them."""
+    spaces = lambda x: F.regexp_count(x, F.lit(r"\s+"))
+    parted = docs.select(
+        F.col(key).alias("id"), F.monotonically_increasing_id().alias("row"),
+        F.split(text, ASSIGNMENT + VALUE).alias("gaps"), F.regexp_extract_all(text, F.lit(ASSIGNMENT + VALUE), F.lit(0)).alias("met"),
+    ).where(F.size("met") > 0)
+    each = parted.select("id", "row", "gaps", F.posexplode("met").alias("at", "all"))
+    each = each.select("id", "row", "at", "all", F.get("gaps", F.col("at")).alias("gap"), F.regexp_extract("all", ASSIGNMENT + r"\\?[\"']?", 0).alias("before"))
+    so_far = F.sum(spaces(F.col("gap")) + spaces(F.col("all"))).over(Window.partitionBy("row").orderBy("at"))
+    rest = F.substr("all", F.length("before") + 1)
+    # a sentence or a list may go on behind a value without quotes
+    value = F.when(rest.rlike(r"[\"']$"), F.regexp_replace(rest, r"[\"']$", "")).otherwise(F.regexp_replace(rest, r"[,;.)\]}>\\]+$", ""))
+    found = each.select("id", (so_far - spaces(F.col("all")) + spaces(F.col("before"))).cast("int").alias("place"), value.alias("value"), "before", F.lit("").alias("after"))
+    return found.where((F.length("value") > 0) & ~(F.col("value").rlike(f"^{CANDIDATE}$") & F.col("value").rlike("[0-9]")))
+
+
+def long_strings(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Strings of ``SHORTEST`` or more characters with a digit.
+
     A word may hold several, as addresses and JSON without spaces do; each has what
     stands between it and its neighbours in the word beside it.
     """
@@ -113,8 +142,12 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id"
 
     NULL and empty texts have none. Repeated rows repeat their findings.
     """
+    return judged_findings(docs, labelled, key, text).select("id", "place", "value", "score", "secret")
+
+
+def judged_findings(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     found = kept(findings(docs, key, text), "findings")
-    return judged(found, labelled).select("id", "place", "value", "score", (F.col("score") >= SECRET).alias("secret"))
+    return judged(found, labelled).withColumn("secret", F.col("score") >= SECRET)
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -126,13 +159,18 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 MASK = "[secret]"
+#: An assigned value with a digit and so many characters is masked wherever it occurs; others may be
+#: ordinary words or numbers elsewhere, and are masked where they are assigned.
+DISTINCT = 6
 
 
 def redacted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``MASK``. Documents with a NULL key stay as they are."""
-    secrets = scan(docs, key=key, text=text).where("secret").groupBy(F.col("id").alias("_id")).agg(F.collect_set("value").alias("_secrets"))
+    anywhere = ~F.col("assigned") | (F.length("value") >= DISTINCT) & F.col("value").rlike("[0-9]")
+    found, put = (F.when(anywhere, x).otherwise(F.concat("before", x)) for x in (F.col("value"), F.lit(MASK)))
+    secrets = judged_findings(docs, key=key, text=text).where("secret").groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct(found.alias("found"), put.alias("put"))).alias("_secrets"))
     # longer values first, as one may lie in another
-    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(F.aggregate(longest, F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK))))
+    longest = F.array_sort("_secrets", lambda a, b: F.length(b.found) - F.length(a.found))
+    masked = F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(F.aggregate(longest, F.col(text), lambda t, s: F.replace(t, s.found, s.put)))
     joined = docs.join(secrets, F.col(key) == F.col("_id"), "left")
     return joined.select(*(masked.alias(c) if c == text else F.col(c) for c in docs.columns))

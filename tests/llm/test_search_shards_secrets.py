@@ -86,6 +86,24 @@ def test_every_candidate_of_a_word_is_found(spark):
     ]
 
 
+def test_whatever_is_assigned_to_a_credential_is_judged(spark):
+    # credentials made up for the test
+    texts = [f'token = "{i:040x}" set'.replace("0" * 20, "a1b2c3d4e5f6a7b8c9d0") for i in range(40)]
+    texts += [f"call {4000000000000000 + i} or commit {i:040x} now" for i in range(40)]
+    cases = {
+        "password=hunter2, then hunter2": "password=[secret], then [secret]",
+        "my password=Summer#2024! ok": "my password=[secret] ok",
+        "password=correcthorsebattery": "password=[secret]",
+        'a {"password": "correct horse battery"} horse': 'a {"password": "[secret]"} horse',
+        "Author: Smith and the secretary: Jones": "Author: Smith and the secretary: Jones",
+    }
+    docs = spark.createDataFrame(list(enumerate([*texts, *cases])), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secret_scan.redacted(docs).collect()}
+    assert [masked[80 + i] for i in range(len(cases))] == list(cases.values())
+    found = secret_scan.findings(docs.where("doc_id in (81, 83)")).orderBy("id").collect()
+    assert [(r.place, r.value) for r in found] == [(1, "Summer#2024!"), (2, "correct horse battery")]
+
+
 def test_documents_without_secrets_stay_as_they_are(spark):
     docs = spark.createDataFrame([(81, None), (82, ""), (83, "plain words")], "doc_id long, text string")
     assert {tuple(r) for r in secret_scan.redacted(docs).collect()} == {tuple(r) for r in docs.collect()}
