@@ -33,7 +33,7 @@ PLAIN = r"^[0-9\-/]+$|^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"
 #: Common parts of names in code, configuration and addresses.
 DICTIONARY = ("access", "admin", "album", "article", "backup", "build", "config", "content", "data", "date", "default", "document", "download", "example", "file", "home", "image", "index", "item", "list", "local", "mail", "main", "master", "model", "module", "name", "news", "number", "page", "photo", "post", "product", "release", "report", "sample", "server", "service", "session", "site", "source", "static", "style", "system", "table", "test", "text", "title", "update", "upload", "user", "version", "video", "view", "world")
 
-#: Labelled findings that the forest is trained on, at most.
+#: Labelled findings that the forest is trained on, at most; up to half of them secrets, up to half harmless.
 TRAINING_ROWS = 20_000
 TREES = 20
 DEPTH = 6
@@ -118,15 +118,18 @@ def judged(found: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
     ``labelled`` has findings with ``label`` (1: a secret); by default those of
     ``found`` that ``plain_label`` settles. If only one kind is labelled there is
-    nothing to learn, and every score is that label's (0 without any).
+    nothing to learn: ``plain_label`` gives the scores that it settles, and the others
+    are that label's (0 without any).
     """
     found = featured(found)
     labelled = found.withColumn("label", plain_label()) if labelled is None else featured(labelled)
     chosen = labelled.where(F.col("label").isNotNull()).select(*FEATURES, F.col("label").cast("double").alias("label"), F.xxhash64("id", "place", "value").alias("_order"))
-    sample = kept(chosen.orderBy("_order").limit(TRAINING_ROWS).drop("_order"), "labelled")
+    # drawn from each label, as secrets may be very rare
+    harmless, secret = (chosen.where(F.col("label") == y).orderBy("_order").limit(TRAINING_ROWS // 2) for y in (0, 1))
+    sample = kept(harmless.union(secret).drop("_order"), "labelled")
     kinds = [r.label for r in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
-        return found.withColumn("score", F.lit(kinds[0] if kinds else 0.0))
+        return found.withColumn("score", F.coalesce(plain_label().cast("double"), F.lit(kinds[0] if kinds else 0.0)))
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", probabilityCol="_votes", rawPredictionCol="_raw", predictionCol="_said", numTrees=TREES, maxDepth=DEPTH, seed=3)
     said = forest.fit(vector.transform(sample)).transform(vector.transform(found))

@@ -104,6 +104,17 @@ def test_whatever_is_assigned_to_a_credential_is_judged(spark):
     assert [(r.place, r.value) for r in found] == [(1, "Summer#2024!"), (2, "correct horse battery")]
 
 
+def test_rare_secrets_are_learned_from(spark, monkeypatch):
+    # credentials made up for the test
+    monkeypatch.setattr(secret_scan, "TRAINING_ROWS", 20)
+    keys = [f"AKIA{x * 4}" for x in ("Q7X2", "Z3KD", "W9PL", "M4TB", "H8RC", "V5NG")]
+    texts = [" ".join(str(4000000000000000 + 100 * i + j) for j in range(100)) for i in range(40)] + [f"use {k} here" for k in keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.value for r in secret_scan.scan(docs).where("secret").collect()} == set(keys)
+    harmless = secret_scan.findings(docs.where("doc_id < 2")).withColumn("label", F.lit(0))
+    assert {r.value for r in secret_scan.scan(docs, harmless).where("secret").collect()} == set(keys)
+
+
 def test_documents_without_secrets_stay_as_they_are(spark):
     docs = spark.createDataFrame([(81, None), (82, ""), (83, "plain words")], "doc_id long, text string")
     assert {tuple(r) for r in secret_scan.redacted(docs).collect()} == {tuple(r) for r in docs.collect()}
