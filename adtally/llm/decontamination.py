@@ -21,7 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import kept
+from adtally.llm.frames import kept, row_mark
 
 #: What stands between words: ASCII characters that are neither letters nor digits.
 GAPS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -103,7 +103,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
     not listed. Repeated rows of a document or an item change nothing and each
     document row gives one row. Other columns are not read.
     """
-    words = docs.select(F.col(key).alias("id"), words_of(F.col(text)).alias("words"))
+    words = docs.select(F.col(key).alias("key"), row_mark(key, text).alias("id"), words_of(F.col(text)).alias("words"))
     windows = kept(benchmark_windows(benchmark, item, item_text, window), "windows")
     hits = kept(occurrences(words, windows.select("words").distinct()), "hits")
     reach = F.max(F.col("start") + F.col("length")).over(_before("id", "start"))
@@ -112,9 +112,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
     covered = places.groupBy("id").agg(F.sum(F.greatest(end - F.greatest("start", "reach"), F.lit(0))).alias("n_hit"))
     named = hits.select("id", "words").distinct().join(windows, "words").groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"))
     return (
-        words.select("id", F.size("words").cast("long").alias("n_words"))
+        words.select("key", "id", F.size("words").cast("long").alias("n_words"))
         .join(covered.join(named, "id"), "id", "left")
-        .select(F.col("id").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        .select(F.col("key").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )
 
 
@@ -140,5 +140,6 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that are not contaminated."""
-    flagged = contamination(docs, benchmark, key=key).where(is_contaminated()).select(key)
-    return docs.join(flagged, key, "left_anti").select(docs.columns)
+    marked = docs.withColumn("_row", row_mark(key))
+    flagged = contamination(marked, benchmark, key="_row").where(is_contaminated()).select("_row")
+    return marked.join(flagged, "_row", "left_anti").select(docs.columns)

@@ -66,6 +66,12 @@ def crc32_of(key: str) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary"))
 
 
+def row_mark(key: str, text: str = "text") -> Column:
+    """Tells rows apart by key and text, so that results which follow from the text find back to rows
+    whose key is NULL or shared. Rows alike in both have the same mark."""
+    return F.md5(F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit("\0"), F.coalesce(F.col(text), F.lit(""))).cast("binary"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(text, label)`` of at most ``rows`` labelled documents, picked by a hash of the key.
 

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import kept
+from adtally.llm.frames import kept, row_mark
 
 SHORTEST = 12
 CANDIDATE = rf"([A-Za-z0-9+/_\-]{{{SHORTEST},}})"
@@ -168,12 +168,13 @@ DISTINCT = 6
 
 
 def redacted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``MASK``. Documents with a NULL key stay as they are."""
+    """``docs`` with every secret in ``text`` replaced by ``MASK``."""
+    docs, columns = docs.withColumn("_row", row_mark(key, text)), docs.columns
     anywhere = ~F.col("assigned") | (F.length("value") >= DISTINCT) & F.col("value").rlike("[0-9]")
     found, put = (F.when(anywhere, x).otherwise(F.concat("before", x)) for x in (F.col("value"), F.lit(MASK)))
-    secrets = judged_findings(docs, key=key, text=text).where("secret").groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct(found.alias("found"), put.alias("put"))).alias("_secrets"))
+    secrets = judged_findings(docs, key="_row", text=text).where("secret").groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct(found.alias("found"), put.alias("put"))).alias("_secrets"))
     # longer values first, as one may lie in another
     longest = F.array_sort("_secrets", lambda a, b: F.length(b.found) - F.length(a.found))
     masked = F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(F.aggregate(longest, F.col(text), lambda t, s: F.replace(t, s.found, s.put)))
-    joined = docs.join(secrets, F.col(key) == F.col("_id"), "left")
-    return joined.select(*(masked.alias(c) if c == text else F.col(c) for c in docs.columns))
+    joined = docs.join(secrets, F.col("_row") == F.col("_id"), "left")
+    return joined.select(*(masked.alias(c) if c == text else F.col(c) for c in columns))

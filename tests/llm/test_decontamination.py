@@ -47,6 +47,15 @@ def test_equals_brute_force(spark):
     assert decontamination.contamination_report(frame.limit(0), benchmark).count() == 0
 
 
+def test_rows_without_a_key_or_with_a_shared_one_are_judged_by_their_text(spark):
+    copy, own = "one two three four five six", "nothing of the kind"
+    docs = spark.createDataFrame([(None, copy), (None, own), (1, copy), (1, own)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, copy)], "item_id long, text string")
+    report = decontamination.contamination_report(docs, benchmark).collect()
+    assert sorted((r.doc_id or 0, r.n_hit, r.contaminated) for r in report) == [(0, 0, False), (0, 6, True), (1, 0, False), (1, 6, True)]
+    assert sorted((r.doc_id or 0, r.text) for r in decontamination.without_contaminated(docs, benchmark).collect()) == [(0, own), (1, own)]
+
+
 def test_blocks_find_the_same(spark):
     items = [f"a{i} b{i} c{i} d{i}" for i in range(30)]
     windows = spark.createDataFrame([(w.split(),) for w in items], "words array<string>")

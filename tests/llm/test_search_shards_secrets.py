@@ -115,6 +115,12 @@ def test_rare_secrets_are_learned_from(spark, monkeypatch):
     assert {r.value for r in secret_scan.scan(docs, harmless).where("secret").collect()} == set(keys)
 
 
+def test_secrets_are_masked_in_rows_without_a_key(spark):
+    # credentials made up for the test
+    docs = spark.createDataFrame([(None, "password=hunter2hunter2"), (None, "plain words"), (1, "call 4000000000000000")], "doc_id long, text string")
+    assert sorted(r.text for r in secret_scan.redacted(docs).collect()) == ["call 4000000000000000", "password=[secret]", "plain words"]
+
+
 def test_documents_without_secrets_stay_as_they_are(spark):
     docs = spark.createDataFrame([(81, None), (82, ""), (83, "plain words")], "doc_id long, text string")
     assert {tuple(r) for r in secret_scan.redacted(docs).collect()} == {tuple(r) for r in docs.collect()}
