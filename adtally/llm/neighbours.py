@@ -89,18 +89,23 @@ def rows_to_search(forest: Forest, sample: np.ndarray, k: int) -> float:
     """Rows that a search must reach for ``RECALL``, as a share of all rows, each tree's rows counted.
 
     Brute force finds the true neighbours of some sampled vectors within the sample;
-    each is reached with the first of its leaves that the search comes to.
+    each is reached with the first of its leaves that the search comes to. The last
+    coordinate of ``sample`` evens out lengths; as in every search, queries have 0 there.
     """
+    if len(sample) < 2:
+        return 1.0
     leaves = [forest.leaves(sample, tree) for tree in range(len(forest.cuts))]
     rows = np.array([np.bincount(x, minlength=2**forest.depth) for x in leaves])
     needed = []
     for q in range(min(TRIALS, len(sample))):
+        query = np.append(sample[q, :-1], 0.0)
         turn = np.zeros(rows.shape)
         seen = 0
-        for tree, leaf in forest.search(sample[q], rows, len(leaves) * len(sample)):
+        for tree, leaf in forest.search(query, rows, len(leaves) * len(sample)):
             seen += rows[tree, leaf]
             turn[tree, leaf] = seen
-        near = np.argsort(-(sample @ sample[q]))[: k + 1]
+        near = np.argsort(-(sample @ query))[: k + 1]
+        near = near[near != q][:k]
         needed.append(np.min([turn[tree, x[near]] for tree, x in enumerate(leaves)], axis=0))
     return float(np.quantile(np.concatenate(needed), RECALL)) / len(sample)
 

@@ -30,6 +30,24 @@ def test_neighbours_against_brute_force(spark):
     assert found[20] == list(range(900, 920))
 
 
+def test_search_goes_far_enough_for_clusters_of_unequal_length():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(100, 32))
+    m = centres[rng.integers(100, size=5000)] + 0.5 * rng.normal(size=(5000, 32))
+    m *= rng.lognormal(sigma=0.5, size=(5000, 1)) / np.linalg.norm(m, axis=1, keepdims=True)
+    square = (m * m).sum(1)
+    known = np.hstack([m, np.sqrt(square.max() - square)[:, None]])
+    forest = neighbours.plant(known, neighbours.TREES, neighbours.DEPTH)
+    leaves = [forest.leaves(known, tree) for tree in range(neighbours.TREES)]
+    rows = np.array([np.bincount(x, minlength=2**neighbours.DEPTH) for x in leaves])
+    enough, found = neighbours.rows_to_search(forest, known, 20) * len(m), []
+    for q in range(1000, 1200):
+        near = [i for i in np.argsort(-(m @ m[q])) if i != q][:20]
+        reached = set(forest.search(np.append(m[q], 0.0), rows, enough))
+        found += [any((tree, x[i]) in reached for tree, x in enumerate(leaves)) for i in near]
+    assert np.mean(found) > 0.9
+
+
 def test_few_vectors_give_all_others(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.5, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in neighbours.neighbour_search(frame).orderBy("rank").collect()] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
