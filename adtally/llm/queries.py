@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.llm import bpe, decontamination, language, neighbours, quality, secret_scan, sharding, simhash, toxicity, url_filter
+from adtally.llm import alignment, bpe, decontamination, language, merkle, minhash, neighbours, quality, secret_scan, sharding, simhash, toxicity, url_filter
 from adtally.llm.frames import table
 
 
@@ -67,3 +67,18 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """A uniform shuffle of the documents into equal shards."""
     return sharding.document_shards(table(spark, root, "documents"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs, and which one of each to keep."""
+    return minhash.document_groups(table(spark, root, "documents"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of the documents, with a proof for each, tried on a copy that was partly changed."""
+    return merkle.document_manifest(table(spark, root, "documents"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers in ``TOKENIZER_DIR`` correspond in each document."""
+    return alignment.document_alignment(table(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
