@@ -17,9 +17,10 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,35 +38,27 @@ REMEMBERED = 300_000
 SPACE = "▁"
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
-Group = tuple[list[int], list[int]]
+#: Fragments tokenized at once.
+BATCH = 4_000
 
 
 def piece_bytes(piece: str, is_byte: bool) -> bytes:
     return bytes([int(BYTE.fullmatch(piece)[1], 16)]) if is_byte else piece.replace(SPACE, " ").encode()
 
 
-def token_ends(spans: list[tuple[int, int]], sizes: list[int]) -> list[int]:
-    """Where each token ends, in bytes. A span's end holds if the next token starts there or later; inside
-    a character, tokens end after the bytes that they decode to."""
-    ends, at = [], 0
-    for i, ((_, end), size) in enumerate(zip(spans, sizes)):
-        whole = i + 1 == len(spans) or spans[i + 1][0] >= end
-        at = end if whole and end > at else at + size
-        ends.append(at)
-    return ends
+def token_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token ends, in bytes, from the tokens' spans one after another. A span's end holds if the next token starts
+    there or later; tokens that end inside a character end after the bytes that they decode to."""
+    whole = np.r_[starts[1:] >= ends[:-1], True] & (ends > starts) if len(ends) else np.empty(0, bool)
+    return np.where(whole, ends, np.cumsum(sizes))
 
 
-def grouped(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> list[Group]:
-    """The tokens between places where both tokenizers end one."""
-    out, i, j = [], 0, 0
-    for end in sorted(set(a_ends) & set(b_ends)):
-        p, q = i, j
-        while i < len(a) and a_ends[i] <= end:
-            i += 1
-        while j < len(b) and b_ends[j] <= end:
-            j += 1
-        out.append((a[p:i], b[q:j]))
-    return out
+class Tokens(NamedTuple):
+    """One tokenizer's tokens of several fragments, one after another."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+    right: bool
 
 
 class Aligner:
@@ -85,6 +78,7 @@ class Aligner:
         self.second = SentencePieceProcessor(model_proto=pieces)
         self.first_bytes = token_bytes(self.first)
         self.second_bytes = [piece_bytes(self.second.id_to_piece(i), self.second.is_byte(i)) for i in range(self.second.get_piece_size())]
+        self.first_sizes, self.second_sizes = (np.array(list(map(len, known))) for known in (self.first_bytes, self.second_bytes))
         joined = {t[i] for t in (*self.first_bytes, *self.second_bytes) for i in range(len(t) - 1) if t[i + 1] == 0x20}
         # spaces at the end of a text stay with the last word
         self.cut = re.compile(b"(?<=[^" + re.escape(bytes(sorted(joined | {0x20}))) + rb"]) (?! *\Z)")
@@ -92,46 +86,72 @@ class Aligner:
 
     def forget(self) -> None:
         self.numbers: dict[bytes, int] = {}
-        self.written: list[bytes] = []
+        self.written: list[str] = []
         #: Per fragment: tokens of both, groups, links and whether both decode to the fragment.
         self.sizes = array("q")
         self.starts = array("q", [0])
-        self.pairs, self.times = array("q"), array("q")
+        self.pairs = array("q")
+
+    def first_tokens(self, texts: list[str], data: bytes, bases: np.ndarray) -> Tokens:
+        found = self.first.encode_batch(texts, add_special_tokens=False)
+        counts = [len(e.ids) for e in found]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int64, sum(counts))
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in found)), np.int64, 2 * len(ids)).reshape(-1, 2)
+        # from characters of a fragment to bytes of all
+        byte = np.frombuffer(data, np.uint8)
+        at = np.append(np.flatnonzero((byte & 0xC0) != 0x80), len(byte))
+        spans = at[spans + np.repeat(np.searchsorted(at, bases), counts)[:, None]]
+        return self.placed(ids, spans, self.first_bytes, self.first_sizes, data)
+
+    def second_tokens(self, texts: list[str], data: bytes, bases: np.ndarray) -> Tokens:
+        found = [e.pieces for e in self.second.encode(texts, return_type="proto", num_threads=1)]
+        flat = np.array([(p.id, p.begin, p.end) for pieces in found for p in pieces], np.int64).reshape(-1, 3)
+        # spans do not count the space that is put before a text, nor do they hold it
+        spans = flat[:, 1:] + np.repeat(bases + 1, list(map(len, found)))[:, None]
+        return self.placed(flat[:, 0], spans, self.second_bytes, self.second_sizes, data)
+
+    def placed(self, ids: np.ndarray, spans: np.ndarray, known: list[bytes], sizes: np.ndarray, data: bytes) -> Tokens:
+        ends = token_ends(spans[:, 0], spans[:, 1], sizes[ids])
+        return Tokens(ids, ends, b"".join(map(known.__getitem__, ids.tolist())) == data)
 
     def align(self, fragments: list[bytes]) -> None:
         """Tokenize fragments and remember their groups."""
-        texts = [f.decode() for f in fragments]
-        first = self.first.encode_batch([f" {t}" for t in texts], add_special_tokens=False)
-        second = self.second.encode(texts, return_type="proto", num_threads=1)
-        for fragment, text, a, b in zip(fragments, texts, first, second):
-            pieces = [(p.id, p.begin + 1, p.end + 1) for p in b.pieces]
-            self.remember(fragment, *self.groups_of(b" " + fragment, " " + text, a.ids, a.offsets, [p[0] for p in pieces], [p[1:] for p in pieces]))
-
-    def groups_of(self, data: bytes, text: str, a: list[int], a_spans: list, b: list[int], b_spans: list) -> tuple[bool, list[Group]]:
-        a_parts, b_parts = [self.first_bytes[x] for x in a], [self.second_bytes[x] for x in b]
-        if b"".join(a_parts) != data or b"".join(b_parts) != data:
-            return False, []
-        if len(data) > len(text):
-            at = [0, *np.cumsum([len(c.encode()) for c in text]).tolist()]
-            a_spans = [(at[i], at[j]) for i, j in a_spans]
-        return True, grouped(a, token_ends(a_spans, list(map(len, a_parts))), b, token_ends(b_spans, list(map(len, b_parts))))
-
-    def remember(self, fragment: bytes, right: bool, groups: list[Group]) -> None:
-        links: Counter = Counter()
-        for a, b in groups:
-            if len(a) == len(b) == 1:
-                links[a[0] << 32 | b[0]] += 1
+        texts, data = [f.decode() for f in fragments], b"".join(b" " + f for f in fragments)
+        limits = np.cumsum([0, *(len(f) + 1 for f in fragments)])
+        a, b = self.first_tokens([f" {t}" for t in texts], data, limits[:-1]), self.second_tokens(texts, data, limits[:-1])
+        together = np.intersect1d(a.ends, b.ends, assume_unique=True) if a.right and b.right else None
+        if together is None or not np.isin(limits[1:], together).all():
+            # one of them changes a text; find out which
+            if len(fragments) == 1:
+                self.remember(fragments, *[np.empty(0, np.int64)] * 4, limits, right=False)
             else:
-                others = Counter(b)
-                for x, n in Counter(a).items():
-                    for y, m in others.items():
-                        links[x << 32 | y] += n * m
-        self.numbers[fragment] = len(self.written)
-        self.written.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups).encode())
-        self.sizes.extend((sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), sum(links.values()), right))
-        self.pairs.extend(links.keys())
-        self.times.extend(links.values())
-        self.starts.append(len(self.pairs))
+                self.align(fragments[: len(fragments) // 2])
+                self.align(fragments[len(fragments) // 2 :])
+            return
+        self.remember(fragments, a.ids, np.searchsorted(together, a.ends), b.ids, np.searchsorted(together, b.ends), limits, together)
+
+    def remember(self, fragments: list[bytes], a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray, limits: np.ndarray, together: np.ndarray = np.empty(0, np.int64), right: bool = True) -> None:
+        """Add fragments with their tokens and the group of each, which ends at a place in ``together``."""
+        groups = np.r_[0, np.searchsorted(together, limits[1:], "right")] if right else np.zeros(2, np.int64)
+        first_b = np.searchsorted(b_group, np.arange(len(together) + 1))
+        at, owner = expanded(first_b, a_group)
+        a_ends, b_ends, links = np.searchsorted(a_group, groups), np.searchsorted(b_group, groups), np.searchsorted(a_group[owner], groups)
+
+        # ids in the order a, b of each group, each with what follows it
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+        side = np.r_[2 * a_group, 2 * b_group + 1][order]
+        last = np.r_[side[1:] != side[:-1], True] if len(side) else np.empty(0, bool)
+        follows = np.where(last, np.where(side % 2, 2, 1), 0)
+        words = list(map("".join, zip(map(str, np.r_[a, b][order].tolist()), map(",|;".__getitem__, follows.tolist()))))
+        for i, j in pairwise((a_ends + b_ends).tolist()):
+            self.written.append("".join(words[i:j])[:-1])
+
+        for fragment in fragments:
+            self.numbers[fragment] = len(self.numbers)
+        measured = np.stack([np.diff(a_ends), np.diff(b_ends), np.diff(groups), np.diff(links), np.full(len(fragments), int(right))], axis=1)
+        self.sizes.frombytes(measured.astype(np.int64).tobytes())
+        self.starts.frombytes((links[1:] + len(self.pairs)).astype(np.int64).tobytes())
+        self.pairs.frombytes((a[owner] << 32 | b[at]).astype(np.int64).tobytes())
 
     def fragments(self, texts: list[bytes]) -> list[np.ndarray]:
         """Numbers of each text's fragments, the new ones tokenized together."""
@@ -139,7 +159,8 @@ class Aligner:
             self.forget()
         parts = [self.cut.split(t) if t else [] for t in texts]
         if new := list({p for part in parts for p in part if p not in self.numbers}):
-            self.align(new)
+            for i in range(0, len(new), BATCH):
+                self.align(new[i : i + BATCH])
         return [np.fromiter(map(self.numbers.__getitem__, part), np.int64, len(part)) for part in parts]
 
 
@@ -151,14 +172,6 @@ def expanded(starts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.arange(len(owner)) - first[owner] + starts[which][owner], owner
 
 
-def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, each with the sum of its values."""
-    order = np.argsort(keys, kind="stable")
-    keys, values = keys[order], values[order]
-    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
-    return keys[firsts], np.add.reduceat(values, firsts) if len(keys) else values
-
-
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = [
     T.StructField("block", T.LongType()), *(T.StructField(m, T.LongType()) for m in MEASURES), T.StructField("groups_sha256", T.StringType()),
@@ -179,12 +192,12 @@ def aligned_block(aligner: Aligner, texts: list[bytes]) -> list[pa.Array]:
     right = [len(p) > 0 and bool(sizes[p, 4].all()) for p in parts]
     parts = [p if ok else p[:0] for p, ok in zip(parts, right)]
     measures = np.array([sizes[p, :4].sum(axis=0) for p in parts], np.int64)
-    digests = [hashlib.sha256(b";".join(map(aligner.written.__getitem__, p.tolist()))).hexdigest() if len(p) else "" for p in parts]
+    digests = [hashlib.sha256(";".join(map(aligner.written.__getitem__, p.tolist())).encode()).hexdigest() if len(p) else "" for p in parts]
 
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     at, part = expanded(np.frombuffer(aligner.starts, np.int64), np.concatenate(parts))
     known, which = np.unique(np.frombuffer(aligner.pairs, np.int64)[at], return_inverse=True)
-    held, times = summed(owner[part] * max(1, len(known)) + which, np.frombuffer(aligner.times, np.int64)[at])
+    held, times = np.unique(owner[part] * max(1, len(known)) + which, return_counts=True)
     document, which = np.divmod(held, max(1, len(known)))
     ends = np.searchsorted(document, np.arange(len(parts) + 1))
     first = np.r_[0, np.full(len(parts), len(known))]

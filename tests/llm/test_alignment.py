@@ -3,6 +3,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -69,8 +70,11 @@ def test_alignment_equals_whole_texts(spark, plain):
 
 
 def test_tokens_inside_a_character_end_after_their_bytes():
-    assert alignment.token_ends([(0, 1), (1, 4), (1, 4), (1, 4), (4, 6)], [1, 1, 1, 1, 2]) == [1, 2, 3, 4, 6]
-    assert alignment.token_ends([(0, 2), (2, 2), (2, 2), (2, 5)], [2, 1, 1, 1]) == [2, 3, 4, 5]
+    for spans, sizes, ends in (
+        ([(0, 1), (1, 4), (1, 4), (1, 4), (4, 6)], [1, 1, 1, 1, 2], [1, 2, 3, 4, 6]),
+        ([(0, 2), (2, 2), (2, 2), (2, 5)], [2, 1, 1, 1], [2, 3, 4, 5]),
+    ):
+        assert alignment.token_ends(*np.array(spans).T, np.array(sizes)).tolist() == ends
 
 
 def test_unnamed_repeated_and_no_rows(spark):
