@@ -7,10 +7,9 @@ permutations form a band. Two sets that share 80% of their shingles miss each
 other in all bands about once in a million times.
 
 Sets that meet in a band are confirmed on their shingles. A band shared by many is
-not paired out: all its sets are compared with one of them first, which joins a
-large group in one step. Only where that leaves several groups in a band are the
-sets of different groups compared too, without those whose distances from the
-first set rule out a link (distance 1 - similarity obeys the triangle inequality).
+not paired out: all its sets are compared with the one in their middle, which joins
+a large group in one step. Sets that this leaves apart are compared with the others
+by the few shingles in which each differs from the middle, and only links are put out.
 """
 
 from __future__ import annotations
@@ -138,49 +137,52 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(work, "node binary, shingles array<long>")
 
 
-def may_link(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def similar(total: Column, apart: Column, percent: int) -> Column:
+    """Whether sets with ``total`` shingles between them, of which ``apart`` are in one only, share ``percent`` of all."""
+    return 100 * (total - apart) >= percent * (total + apart)
 
 
 def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``similarity`` and ``linked``, from the sets themselves."""
+    """``pairs`` (``a``, ``b``) with the ``size`` of both sets, the shingles that only one of them has (``apart``) and ``linked``."""
     # the many pairs of one set bring small rows to the first join, and are spread by their other end in the second
     first = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a")), "a")
     both = first.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b")), "b")
-    sized = both.select("a", "b", F.size(F.array_intersect("_a", "_b")).cast("long").alias("shared"), (F.size("_a") + F.size("_b")).cast("long").alias("total"))
-    union = F.col("total") - F.col("shared")
-    return sized.select("a", "b", (F.col("shared") / union).alias("similarity"), (100 * F.col("shared") >= percent * union).alias("linked"))
+    apart = F.concat(F.array_except("_a", "_b"), F.array_except("_b", "_a"))
+    sized = both.select("a", "b", F.size("_a").alias("size_a"), F.size("_b").alias("size_b"), apart.alias("apart"))
+    return sized.withColumn("linked", similar(F.col("size_a") + F.col("size_b"), F.size("apart"), percent))
 
 
-def similar_sets(nodes: DataFrame, sets_of: DataFrame, words: int, percent: int) -> DataFrame:
+def similar_sets(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct sets similar by ``percent`` or more that meet in a band.
 
-    ``nodes`` has ``node``, ``source``, ``size`` and ``bands``; ``sets_of`` has ``source`` and ``text``.
+    ``nodes`` has ``node``, ``source`` and ``bands``; ``texts`` has ``source`` and ``text``.
     """
-    banded = nodes.select("node", "size", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("band", "first")
-    met = kept(banded.join(shared, "band"), "met")
-    partners = nodes.join(met.select("node").distinct(), "node", "left_semi").select("node", "source")
-    sets = kept(shingle_sets(sets_of.join(partners, "source").dropDuplicates(["node"]), words), "sets")
-
-    firsts = met.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    stars = kept(compared(firsts, sets, percent), "stars")
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("sets")).where("sets > 1")
+    meeting = kept(banded.join(shared, "band"), "meeting")
+    # the set that meets most others stands in the middle of its group, and links to more of it than any other
+    central = meeting.groupBy("node").agg(F.sum("sets").alias("met"))
+    middles = meeting.join(central, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("middle")).select("band", F.col("middle.node").alias("a"))
+    pairs = kept(meeting.join(middles, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct(), "pairs")
+
+    partners = nodes.join(meeting.select("node").distinct(), "node", "left_semi").select("node", "source")
+    sets = kept(shingle_sets(texts.join(partners, "source").dropDuplicates(["node"]), words), "sets")
+    stars = kept(compared(pairs, sets, percent), "stars")
     links = stars.where("linked").select("a", "b")
 
-    groups = connected_components(links)
-    placed = met.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
-    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    near = stars.select(F.col("a").alias("first"), F.col("b").alias("node"), "similarity")
-    apart = kept(placed.join(split, "band").join(near, ["first", "node"], "left").select("band", "node", "size", "group", F.coalesce("similarity", F.lit(1.0)).alias("near")), "apart")
-    x, y = (apart.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "group", "near"))) for side in "ab")
-    possible = (
-        (F.col("group_a") != F.col("group_b")) & (F.col("node_a") < F.col("node_b")) & (F.col("near_a") < 1) & (F.col("near_b") < 1)
-        & may_link(F.col("size_a"), F.col("size_b"), percent)
-        & (F.abs(F.col("near_a") - F.col("near_b")) <= 1 - percent / 100 + 1e-9)
+    # sets around one middle that are not yet connected: how they differ from it tells how they differ from each other
+    groups = connected_components(links).withColumnRenamed("node", "b")
+    around = stars.join(groups, "b", "left").select("a", "b", "size_b", "apart", "linked", F.coalesce("root", "b").alias("group"))
+    split = around.groupBy("a").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("a")
+    around = kept(around.join(split, "a"), "around")
+    x = around.select("a", *(F.col(c).alias(f"{c}_x") for c in ("b", "size_b", "apart", "group")))
+    y = around.where(~F.col("linked")).select("a", *(F.col(c).alias(f"{c}_y") for c in ("b", "size_b", "apart", "group")))
+    total, both = F.col("size_b_x") + F.col("size_b_y"), F.size("apart_x") + F.size("apart_y")
+    near = (
+        (F.col("group_x") != F.col("group_y")) & similar(total, F.abs(F.size("apart_x") - F.size("apart_y")), percent)
+        & similar(total, both - 2 * F.size(F.array_intersect("apart_x", "apart_y")), percent)
     )
-    others = x.join(y, "band").where(possible).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    return links.union(compared(others, sets, percent).where("linked").select("a", "b"))
+    return links.union(x.join(y, (x.a == y.a) & near).select(F.col("b_x").alias("a"), F.col("b_y").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,7 +196,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     signed = kept(signatures(docs, words, key, text), "signatures")
     filled = signed.where(F.col("node").isNotNull())
     nodes = kept(filled.groupBy("node").agg(
-        F.min("id").alias("name"), F.min("source").alias("source"), F.first("size").alias("size"), F.first("bands").alias("bands")), "nodes")
+        F.min("id").alias("name"), F.min("source").alias("source"), F.first("bands").alias("bands")), "nodes")
     texts = docs.where(F.col(text).isNotNull()).select(F.unhex(F.md5(F.col(text).cast("binary"))).alias("source"), F.col(text).alias("text"))
     groups = connected_components(similar_sets(nodes, texts, words, percent))
     rooted = nodes.select("node", "name").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
