@@ -12,7 +12,7 @@ id has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,18 +20,21 @@ from adtally import schemas
 
 KEY_FIELDS = ["company_id", "campaign_id", "group_id"]
 
+#: A name that no message has, for the field behind a parsed text.
+END = "end_7f3a"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def job_keys_of(text: Column) -> Column:
     """The job keys of one JSON object; NULL for any other text.
 
-    The text is parsed as the only element of an array, so anything after the
-    object (a second object, a stray brace, words) makes it invalid, where
-    parsing a struct alone would stop at the object's end.
+    Parsing a struct stops at the object's end and would let anything follow. So the
+    text is parsed as the only element of an array, which finds a second object or words behind it,
+    and as a field before another one, which must still be found: a bracket or brace too many hides it.
     """
     only = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schemas.JOB_KEYS), STRICT_JSON)
-    return F.when(F.size(only) == 1, F.get(only, F.lit(0)))
+    whole = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{END}":1}}')), f"{END} int", STRICT_JSON)
+    return F.when((F.size(only) == 1) & (whole[END] == 1), F.get(only, F.lit(0)))
 
 
 def parse_job_images(topic: DataFrame) -> DataFrame:
@@ -77,6 +80,21 @@ def current_images(images: DataFrame) -> DataFrame:
     )
 
 
+def key_periods(images: DataFrame) -> DataFrame:
+    """Which company, campaign and group each job had when: ``job_id, since, until`` and the three keys.
+
+    An image holds from its timestamp (inclusive) to the next one's; of images with one timestamp that of the
+    highest partition and offset counts. The first period has no start and the last no end (NULL), so every
+    moment lies in exactly one period of a job that has images. Images that repeat the keys start no new period.
+    """
+    keys = F.struct(*KEY_FIELDS)
+    at_once = images.groupBy("job_id", "timestamp").agg(F.max_by(keys, F.struct("partition", "offset")).alias("keys"))
+    by_time = Window.partitionBy("job_id").orderBy("timestamp")
+    started = at_once.withColumn("before", F.lag("keys").over(by_time)).where(~F.col("keys").eqNullSafe(F.col("before")))
+    since = F.when(F.col("before").isNotNull(), F.col("timestamp"))
+    return started.select("job_id", since.alias("since"), F.lead("timestamp").over(by_time).alias("until"), "keys.*")
+
+
 def job_dimension(topic: DataFrame) -> DataFrame:
     """Current job keys from a full replay of the topic: one row per job id."""
     return current_images(valid_images(topic)).select("job_id", *KEY_FIELDS)

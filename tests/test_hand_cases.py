@@ -143,3 +143,12 @@ def test_latest_image_across_partitions(spark):
     dim = {r["job_id"]: r["company_id"] for r in jobs.job_dimension(topic).collect()}
     # id 1 spans two partitions: the later timestamp wins; id 2 stays in one: the higher offset wins
     assert dim == {1: 2, 2: 4}
+
+
+def test_text_behind_a_job_image_makes_it_invalid(spark):
+    image = '{"id":2,"company_id":1}'
+    bad = [image + "] junk", image + "]", image + '],{"id":5}', image + "," + image, image + "}", image + ',"more":{}', image + " x", "[" + image + "]", image[:-1]]
+    rows = [(None, v.encode(), "jobs", 0, i, dt.datetime(2024, 1, 1), 0) for i, v in enumerate([*bad, f" {image} "])]
+    topic = spark.createDataFrame(rows, schemas.TOPIC)
+    outcomes = {r["outcome"]: r["messages"] for r in jobs.feed_outcomes(topic).collect()}
+    assert outcomes == {"null_value": 0, "unparsable": len(bad), "no_id": 0, "superseded": 0, "kept": 1}
