@@ -250,23 +250,43 @@ def _typed_sources(spark: SparkSession, root: str) -> dict[str, tuple[T.StructTy
     }
 
 
-def _forget_elsewhere(spark: SparkSession, table: str, location: str) -> None:
-    """Drop the declaration of ``table`` if its files are not at ``location``. Tables with a location are
-    external, so their files stay."""
-    if spark.catalog.tableExists(table):
-        stated = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
-        if not stated.rstrip("/").endswith(location.split(":", 1)[-1].lstrip("/")):
-            spark.sql(f"DROP TABLE {table}")
+#: Property by which tables declared here are known.
+MADE_HERE = "adtally.declared"
+
+
+def _stated(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def _claim(spark: SparkSession, location: str) -> None:
+    """Make way for the tables under ``location``: drop earlier declarations over other folders, whose files stay.
+
+    A table of the same name that was made by others is never touched: then nothing is dropped and this fails.
+    """
+    earlier, foreign = [], []
+    for table, path in ((f"`{ns}`.`{t}`", f"{location}/{ns}/{t}") for ns, tables in NAMESPACES.items() for t in tables):
+        if spark.catalog.tableExists(table):
+            stated = _stated(spark, table)
+            if stated.get("Type") != "EXTERNAL" or MADE_HERE not in stated.get("Table Properties", ""):
+                foreign.append(table)
+            elif not stated["Location"].rstrip("/").endswith(path.split(":", 1)[-1].lstrip("/")):
+                earlier.append(table)
+    if foreign:
+        raise ValueError(f"tables of other owners have these names: {', '.join(foreign)}")
+    for table in earlier:
+        spark.sql(f"DROP TABLE {table}")
 
 
 def declare_tables(spark: SparkSession, root: str, location: str) -> DataFrame:
     """Create the namespaces and typed Parquet tables under ``location`` and fill empty ones.
 
     Tables that already exist there keep their rows, so declaring twice loads once.
-    A declaration of the same name over another folder is replaced; its files stay.
+    A declaration made here over another folder is replaced; its files stay. If others made
+    a table of one of the names, nothing is changed and a ``ValueError`` names it.
     Returns ``namespace, table_name, records`` for every declared table.
     """
     use_utc(spark)
+    _claim(spark, location)
     sources = _typed_sources(spark, root)
     counts = []
     for ns, tables in NAMESPACES.items():
@@ -275,10 +295,9 @@ def declare_tables(spark: SparkSession, root: str, location: str) -> DataFrame:
             schema, rows, parts = sources[t]
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-            _forget_elsewhere(spark, f"`{ns}`.`{t}`", f"{location}/{ns}/{t}")
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{ns}`.`{t}` ({cols}) USING parquet{partitioned} "
-                f"LOCATION '{location}/{ns}/{t}'"
+                f"LOCATION '{location}/{ns}/{t}' TBLPROPERTIES ('{MADE_HERE}' = 'true')"
             )
             target = spark.table(f"`{ns}`.`{t}`")
             if target.isEmpty():

@@ -335,6 +335,22 @@ def test_metric_messages_round_trip(spark, root):
     metrics.unpersist()
 
 
+def test_declaring_tables_leaves_those_of_others_alone(spark, root, scratch):
+    spark.sql("DROP DATABASE IF EXISTS ads CASCADE")
+    spark.sql(f"CREATE DATABASE ads LOCATION '{scratch}/own'")
+    spark.sql("CREATE TABLE ads.campaign USING parquet AS SELECT 1 AS own")
+    try:
+        with pytest.raises(ValueError, match="campaign"):
+            loads.declare_tables(spark, root, f"{scratch}/new")
+        assert [r.own for r in spark.table("ads.campaign").collect()] == [1]
+        assert not spark.catalog.tableExists("ads.company")
+    finally:
+        spark.sql("DROP DATABASE ads CASCADE")
+    # declarations made here may move to another folder
+    for folder in ("new", "newer"):
+        assert loads.declare_tables(spark, root, f"{scratch}/{folder}").count() == 8
+
+
 def test_declared_tables_load_once(spark, root, scratch):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     first = {r["table_name"]: r["records"] for r in loads.declare_tables(spark, root, f"{scratch}/w").collect()}
