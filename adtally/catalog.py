@@ -6,7 +6,7 @@ holding the tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
-from adtally.plans import feeds, ingest, loads, metrics, reporting, reviews, streams
+from adtally.plans import billing, feeds, forecasts, ingest, listings, loads, metrics, reporting, reviews, streams, visitors
 
 JOBS = {
     "hourly_metrics": metrics.hourly_metrics,
@@ -77,6 +77,15 @@ JOBS = {
     "output_growth": streams.output_growth,
     "job_dimension_upsert": streams.job_dimension_upsert,
     "tracking_change_feed": streams.tracking_change_feed,
+    "company_at_event_time": billing.company_at_event_time,
+    "spend_cube": billing.spend_cube,
+    "repeat_click_credit": billing.repeat_click_credit,
+    "visitor_overlap": visitors.visitor_overlap,
+    "multi_touch_attribution": visitors.multi_touch_attribution,
+    "time_to_application": visitors.time_to_application,
+    "listing_search": listings.listing_search,
+    "publisher_click_forecast": forecasts.publisher_click_forecast,
+    "click_conversion_stream": streams.click_conversion_stream,
     "create_tables": loads.create_tables,
     "tracking_ingest_partitioned": ingest.tracking_ingest_partitioned,
 }

@@ -18,7 +18,7 @@ from adtally.session import run_dir, use_utc
 from adtally.sources.paths import path_exists
 from adtally.sources.tables import read_job_topic, table_path
 from adtally.sources.topic import read_topic_stream
-from adtally.streaming import ingest, rollup
+from adtally.streaming import ingest, matches, rollup
 
 
 def _job_keys_from_topic(spark: SparkSession, root: str):
@@ -107,3 +107,12 @@ def tracking_change_feed(spark: SparkSession, root: str) -> DataFrame:
     q = ingest.start_change_feed(stream, f"{out}/topic", f"{out}/checkpoint")
     ingest.run_until_caught_up([q])
     return spark.read.parquet(f"{out}/topic").select("key", "value", "topic")
+
+
+def click_conversion_stream(spark: SparkSession, root: str, window: str = "7 days") -> DataFrame:
+    """Stream the event log and report each conversion with the clicks that led to it once both have arrived."""
+    use_utc(spark)
+    out = run_dir(spark, "click_conversion_stream")
+    stream = ingest.read_tracking_stream(spark, ingest.stream_source(spark, table_path(root, "tracking")))
+    ingest.run_until_caught_up([matches.start_click_matches(stream, f"{out}/matches", f"{out}/checkpoint", window)])
+    return spark.read.schema(matches.MATCHES).parquet(f"{out}/matches")
