@@ -72,6 +72,14 @@ def row_mark(key: str, text: str = "text") -> Column:
     return F.md5(F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit("\0"), F.coalesce(F.col(text), F.lit(""))).cast("binary"))
 
 
+def unused(name: str, frame: DataFrame) -> str:
+    """``name``, or a longer one if ``frame`` has such a column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(text, label)`` of at most ``rows`` labelled documents, picked by a hash of the key.
 

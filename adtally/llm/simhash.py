@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.llm.components import connected_components
-from adtally.llm.frames import kept, portions, rows_of
+from adtally.llm.frames import kept, portions, row_mark, rows_of, unused
 
 BITS = 64
 SEED = 42
@@ -195,19 +195,19 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2, key: str =
     reaches over links of at most ``radius`` differing bits, its own included.
 
     Texts without words (NULL too) share fingerprint zero and are linked like any
-    other. Rows with a NULL key get a fingerprint and take their group's component,
-    but name none. Repeated rows each give a row. Other columns are not read.
+    other. Rows with a NULL key link others but name no component; where no row of a
+    component has a key, it is NULL. Repeated rows each give a row. Other columns are not read.
     """
     marked = kept(fingerprints(docs, words, key, text), "fingerprints")
-    distinct = kept(marked.groupBy("bits").agg(F.min("id").alias("id")), "distinct")
-    named = distinct.where(F.col("id").isNotNull())
-    parts = plan_parts(named, radius)
-    if parts:
-        found = connected_components(links(named, parts, radius))
-        distinct = distinct.join(found, F.col("id") == F.col("node"), "left").select("bits", F.coalesce("root", "id").alias("component"))
-    else:
-        distinct = distinct.select("bits", F.col("id").alias("component"))
-    return marked.join(distinct, "bits").select(F.col("id").alias(key), "bits", "component")
+    distinct = kept(marked.groupBy("bits").agg(F.min("id").alias("name")), "distinct")
+    # fingerprints are linked by themselves and named afterwards
+    nodes = distinct.select(F.col("bits").alias("id"), "bits")
+    if not (parts := plan_parts(nodes, radius)):
+        return marked.select(F.col("id").alias(key), "bits", F.col("id").alias("component"))
+    found = connected_components(links(nodes, parts, radius))
+    rooted = distinct.join(found, F.col("bits") == F.col("node"), "left").select("bits", "name", F.coalesce("root", "bits").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("name").alias("component")), "root").select("bits", "component")
+    return marked.join(named, "bits").select(F.col("id").alias(key), "bits", "component")
 
 
 def fingerprint_groups(docs: DataFrame) -> DataFrame:
@@ -217,12 +217,20 @@ def fingerprint_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame, words: int = 3, radius: int = 2, key: str = "doc_id") -> DataFrame:
+def one_of_each(docs: DataFrame, words: int = 3, radius: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``docs`` from each group: that with the smallest key, NULL coming last.
 
-    Rows are numbered, so that of rows with one key, repeated rows included, just one stays.
+    Only digests of the rows to remove are joined with the documents, so texts are not shuffled while these
+    are few enough to be sent to every task. Rows alike in key and text are one: the first of them stays.
     """
-    numbered = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(numbered, words, radius, "_row").join(numbered.select("_row", F.col(key).alias("_key")), "_row")
-    first = groups.groupBy("component").agg(F.min(F.struct(F.col("_key").isNull().alias("unnamed"), "_key", "_row")).alias("first"))
-    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    row = unused("_row", docs)
+    marked = docs.withColumn(row, row_mark(key, text))
+    # ordered so that the smallest of a group is the one to stay
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(row).alias("mark"))
+    groups = near_duplicates(marked.select(place.alias("place"), F.col(text).alias("text")), words, radius, "place", "text")
+    same = groups.groupBy("place", "component").agg((F.count("*") > 1).alias("repeated"))
+    others = kept(same.where((F.col("place") != F.col("component")) | F.col("repeated")).select(
+        F.col("place.mark").alias(row), (F.col("place") == F.col("component")).alias("stays")), "others")
+    alone = marked.join(others.select(row), row, "left_anti")
+    repeated = marked.join(others.where("stays").select(row), row, "left_semi").dropDuplicates([row])
+    return alone.union(repeated).select(docs.columns)

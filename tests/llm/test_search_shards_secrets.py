@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from adtally.llm import neighbours, secret_scan, sharding
+from adtally.llm import neighbours, secret_examples, secret_scan, sharding
 
 
 def brute_force(rows, queries, k):
@@ -142,3 +142,26 @@ def test_secrets_are_masked_in_rows_without_a_key(spark):
 def test_documents_without_secrets_stay_as_they_are(spark):
     docs = spark.createDataFrame([(81, None), (82, ""), (83, "plain words")], "doc_id long, text string")
     assert {tuple(r) for r in secret_scan.redacted(docs).collect()} == {tuple(r) for r in docs.collect()}
+
+
+def test_secrets_are_told_from_text_that_looks_like_them(spark):
+    # credentials made up for the test
+    harmless = [
+        "Password: must contain eight characters", "Authentication: required for all users", "The secret: use fresh basil",
+        "read https://news.example.org/2024/05/12/some-article-with-a-title today", "fixed in 3f786850e387550fdab836ed7e6dc881de23001b",
+    ]
+    leaking = {
+        "password=123456": "password=[secret]", "password: 20240101": "password: [secret]",
+        "postgres://admin:tr0ub4dor@db.host/x": "postgres://admin:[secret]@db.host/x",
+    }
+    docs = spark.createDataFrame(list(enumerate([*harmless, *leaking])), "doc_id long, text string")
+    assert [r.text for r in secret_scan.redacted(docs).orderBy("doc_id").collect()] == [*harmless, *leaking.values()]
+
+
+def test_precision_and_recall_on_examples_held_out(spark):
+    held_out = secret_examples.examples(spark, 3000, seed=7)
+    found = secret_scan.scan(held_out, key="row").join(held_out.select(F.col("row").alias("id"), "planted", "label"), "id").where("value = planted")
+    n = {(r.label, r.secret): r["count"] for r in found.groupBy("label", "secret").count().collect()}
+    hit, missed, false = n[1.0, True], n.get((1.0, False), 0), n.get((0.0, True), 0)
+    assert hit / (hit + missed) > 0.97 and hit / (hit + false) > 0.97
+    assert n[0.0, False] > 1000

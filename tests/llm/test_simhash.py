@@ -1,6 +1,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from adtally.llm import simhash
 from adtally.llm.components import connected_components
@@ -84,6 +85,19 @@ def test_one_of_each_keeps_one_of_repeated_and_unnamed_rows(spark):
     assert sorted(map(tuple, simhash.one_of_each(docs).collect()), key=str) == [(1, "a b c d"), (2, "words that stand alone"), (None, "no key has this text")]
 
 
+def test_rows_without_a_key_link_their_neighbours(spark, monkeypatch):
+    # fingerprints 0, 3 and 15: only the middle one is near both others
+    bits = {"a": 0, "b": 3, "c": 15}
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, words, key, text: docs.select(F.col(key).alias("id"), F.create_map(*(F.lit(x) for p in bits.items() for x in p))[F.col(text)].cast("long").alias("bits")))
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "doc_id long, text string")
+    assert {r.component for r in simhash.near_duplicates(docs).collect()} == {1}
+
+
+def test_one_of_each_keeps_columns_with_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x"), (2, "a b c d", "y"), (3, "other words stand here", "z")], "doc_id long, text string, _row string")
+    assert sorted(r._row for r in simhash.one_of_each(docs).collect()) == ["x", "z"]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(5, 5), (100, 101), (101, 100), (None, 3)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
