@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.functions.conform import parse_date
-from adtally.operators import enrich, events, jobs, rollup
+from adtally.operators import enrich, events, jobs, rollup, sequences
 from adtally.session import run_dir, use_utc
 from adtally.sources import versioned
 from adtally.sources.tables import read_hourly_report, read_job_topic, read_tracking
@@ -71,32 +71,40 @@ def _known_visitor():
 
 
 def visitor_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
-    """Each visitor's events grouped into visits that end with a pause longer than the gap."""
+    """Each visitor's events grouped into visits that end with a pause longer than the gap.
+
+    An event starts a visit if none came within the gap before it, and belongs to the last visit that
+    started. Both are found in spans of an hour, so a robot's events do not gather in one task.
+    """
     use_utc(spark)
-    seen = events.accepted_events(read_tracking(spark, root), ["uid"]).where(_known_visitor())
-    # an event exactly one gap after the last still joins the window
-    visit = F.session_window("event_time", f"{gap_seconds} seconds")
+    seen = events.accepted_events(read_tracking(spark, root), ["uid"]).where(_known_visitor()).select("uid", "event_time", "custom_track", "job_id")
+    # events of one second are always in one visit
+    order = F.struct("custom_track", "job_id")
+    seen = sequences.with_previous(seen, ["uid"], "event_time", [order], F.col("event_time"), "before")
+    starts = F.col("before").isNull() | (F.unix_timestamp("event_time") - F.unix_timestamp("before") > gap_seconds)
+    begun = F.when(starts, F.col("event_time"))
+    seen = sequences.with_previous(seen.withColumn("begun", begun), ["uid"], "event_time", [order], F.col("begun"), "earlier")
     applied = rollup.count_of(rollup.QUALIFIED) + rollup.count_of(rollup.UNQUALIFIED)
-    return seen.groupBy("uid", visit).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("events"),
+    return seen.groupBy("uid", F.coalesce("begun", "earlier").alias("session_start")).agg(
+        F.max("event_time").alias("session_end"), F.count("*").alias("events"),
         rollup.count_of(rollup.CLICK).cast("bigint").alias("clicks"), applied.cast("bigint").alias("applications"),
         F.size(F.collect_set("job_id")).cast("bigint").alias("jobs"),
-    ).drop("session_window")
+    )
 
 
 def last_click_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Conversions and applications credited to the publisher of the visitor's last click on the job.
 
-    Events without a visitor match no click and skip the ordering, so they do not
-    gather in one task.
+    Events without a visitor match no click and skip the ordering. The others are ordered in spans
+    of an hour, so those of one visitor or job do not gather in one task.
     """
     use_utc(spark)
-    accepted = events.accepted_events(read_tracking(spark, root), ["uid"])
+    accepted = events.accepted_events(read_tracking(spark, root), ["uid"]).select("job_id", "uid", "event_time", "custom_track", "publisher_id", "dates")
     is_click = F.col("custom_track") == rollup.CLICK
     # a click of the same second comes first, and of those the greatest publisher last
-    order = Window.partitionBy("job_id", "uid").orderBy("event_time", F.when(is_click, 0).otherwise(1), "publisher_id")
-    credited = F.last(F.when(is_click, F.col("publisher_id")), ignorenulls=True).over(order)
-    known = accepted.where(_known_visitor()).withColumn("credited", credited)
+    order = [F.when(is_click, 0).otherwise(1), F.col("publisher_id")]
+    clicked = F.when(is_click, F.col("publisher_id"))
+    known = sequences.with_previous(accepted.where(_known_visitor()), ["job_id", "uid"], "event_time", order, clicked, "credited")
     unknown = accepted.where(~_known_visitor()).withColumn("credited", F.lit(None).cast("bigint"))
     return (
         known.unionByName(unknown).where(~is_click).groupBy(F.col("credited").alias("publisher_id"), "dates")
