@@ -38,8 +38,9 @@ REMEMBERED = 300_000
 SPACE = "▁"
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
-#: Fragments tokenized at once.
+#: Fragments aligned at once, and how many of them make a text for the tokenizers.
 BATCH = 4_000
+JOINED = 100
 
 
 def piece_bytes(piece: str, is_byte: bool) -> bytes:
@@ -81,7 +82,8 @@ class Aligner:
         self.first_sizes, self.second_sizes = (np.array(list(map(len, known))) for known in (self.first_bytes, self.second_bytes))
         joined = {t[i] for t in (*self.first_bytes, *self.second_bytes) for i in range(len(t) - 1) if t[i + 1] == 0x20}
         # spaces at the end of a text stay with the last word
-        self.cut = re.compile(b"(?<=[^" + re.escape(bytes(sorted(joined | {0x20}))) + rb"]) (?! *\Z)")
+        self.uncertain = joined | {0x20}
+        self.cut = re.compile(b"(?<=[^" + re.escape(bytes(sorted(self.uncertain))) + rb"]) (?! *\Z)")
         self.forget()
 
     def forget(self) -> None:
@@ -115,10 +117,14 @@ class Aligner:
         return Tokens(ids, ends, b"".join(map(known.__getitem__, ids.tolist())) == data)
 
     def align(self, fragments: list[bytes]) -> None:
-        """Tokenize fragments and remember their groups."""
-        texts, data = [f.decode() for f in fragments], b"".join(b" " + f for f in fragments)
+        """Tokenize fragments and remember their groups. Those that end in a certain cut are tokenized as one text."""
+        data = b"".join(b" " + f for f in fragments)
         limits = np.cumsum([0, *(len(f) + 1 for f in fragments)])
-        a, b = self.first_tokens([f" {t}" for t in texts], data, limits[:-1]), self.second_tokens(texts, data, limits[:-1])
+        # the number of the first fragment of each text
+        firsts = [i for i in range(len(fragments)) if i % JOINED == 0 or fragments[i - 1][-1] in self.uncertain]
+        texts = [data[i:j].decode() for i, j in pairwise(limits[[*firsts, len(fragments)]].tolist())]
+        bases = limits[firsts]
+        a, b = self.first_tokens(texts, data, bases), self.second_tokens([t[1:] for t in texts], data, bases)
         together = np.intersect1d(a.ends, b.ends, assume_unique=True) if a.right and b.right else None
         if together is None or not np.isin(limits[1:], together).all():
             # one of them changes a text; find out which
