@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -65,8 +67,8 @@ def test_shards_are_exact_and_repeatable(spark):
         assert (r["size"], r.text_crc32) == ((10, 0xC6BBF9D3) if r.doc_id and r.doc_id % 2 else (8, 0)) or r.text_crc32 > 0
     assert len(slots) == 24 and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert {len(s) for s in slots.values()} <= {1006 // 24, 1006 // 24 + 1}
-    again = sharding.document_shards(docs.repartition(5)).where("doc_id <> 5").collect()
-    assert {(r.doc_id, r.shard) for r in again} == {(r.doc_id, r.shard) for r in rows if r.doc_id not in (5, None)}
+    again = sharding.document_shards(docs.repartition(5)).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, rows))
     assert sharding.document_shards(docs.limit(0)).count() == 0
 
 
@@ -77,6 +79,25 @@ def test_communication_matrix_follows_the_hypergeometric_law():
     assert abs(drawn[:, 0, 0].var() - 30 * 0.6 * 0.4 * 70 / 99) < 0.4
 
 
+def test_draws_follow_the_law_at_any_size():
+    good, bad, taken = 7, 9, 6
+    law = np.array([math.comb(good, k) * math.comb(bad, taken - k) for k in range(7)]) / math.comb(good + bad, taken)
+    rng = np.random.default_rng(1)
+    found = np.bincount([sharding.drawn(rng, good, bad, taken) for _ in range(20_000)], minlength=7) / 20_000
+    assert np.abs(found - law).max() < 0.015
+    # 500,000 rows of a hundred billion
+    many = np.array([sharding.drawn(rng, 4 * 10**9, 96 * 10**9, 500_000) for _ in range(4000)])
+    assert abs(many.mean() - 20_000) < 10 and abs(many.std() / (500_000 * 0.04 * 0.96) ** 0.5 - 1) < 0.05
+    assert (sharding.drawn(rng, 0, 5, 3), sharding.drawn(rng, 5, 0, 3), sharding.drawn(rng, 2, 3, 5), sharding.drawn(rng, 0, 0, 0)) == (0, 3, 2, 0)
+
+
+def test_equal_rows_are_spread_over_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "COPIES", 1000)
+    rows = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.lit(1).alias("size"))
+    sizes = [r["count"] for r in sharding.in_blocks(rows, 60, 1).groupBy("_block").count().collect()]
+    assert sum(sizes) == 90_000 and len(sizes) == 60 and max(sizes) < 2 * 1500
+
+
 def test_secrets_are_found_and_masked(spark):
     # credentials made up for the test
     key = "AKIA" + "Q7X2" * 4
