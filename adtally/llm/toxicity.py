@@ -1,8 +1,8 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words are first read as classes: insult, threat, target ("you"), negation, report
-("said") or other. Small transducers each follow one thing through a clause -
-whether a negation is still in force, whether speech is reported, whether someone
+("said"), speaker ("I") and so on. Small transducers each follow one thing through a clause -
+whether a negation is still in force, whether speech is reported, who threatens, whether someone
 is addressed - and are composed into one automaton whose output is the weight of
 each insult or threat where it stands. Insults are learned from labelled documents
 as words or word beginnings, so inflected forms match; an Aho-Corasick automaton
@@ -37,13 +37,25 @@ CONTRAST = 12
 STEMS = (4, 5, 6, 7, 8)
 
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "pathetic", "worthless", "disgusting", "bastard", "bitch", "asshole", "retard")
-THREATS = ("kill", "murder", "hurt", "stab", "shoot", "strangle", "töten", "umbringen", "tuer", "matar", "matarte")
-TARGETS = ("you", "your", "yours", "u", "he", "she", "they", "them", "him", "her", "du", "dich", "ihr", "euch", "tu", "te", "toi", "vous", "tú", "ti", "vosotros")
+THREATS = (
+    "kill", "kills", "killed", "killing", "murder", "murders", "murdered", "murdering", "hurt", "hurts", "hurting", "stab", "stabs", "stabbed", "stabbing",
+    "shoot", "shoots", "shot", "shooting", "strangle", "strangles", "strangled", "strangling", "töten", "töte", "tötet", "tötete", "getötet", "umbringen", "umbringe", "umgebracht",
+    "tuer", "tue", "tué", "tuerai", "tuerons", "matar", "mato", "maté", "mataré", "mataremos", "matarte", "mataros",
+)
+#: A threat weighs more than most insults; a negated one stays harmless.
+THREAT_WEIGHT = 1.5
+#: Who utters a threat. Spanish says it with the verb.
+SPEAKERS = ("i", "i'll", "i'm", "i'd", "we", "we'll", "we're", "someone", "somebody", "ich", "wir", "je", "j'ai", "nous", "on", "yo", "voy", "vamos", "nosotros")
+TARGETS = ("you", "u", "he", "she", "they", "them", "him", "her", "du", "dich", "ihr", "euch", "tu", "te", "toi", "vous", "tú", "ti", "vosotros")
+#: What is someone's may be insulted, but only people can be threatened.
+OWNERS = ("your", "yours")
+PEOPLE = ("family", "mother", "father", "parents", "brother", "sister", "wife", "husband", "son", "daughter", "kids", "children", "friends")
 NEGATIONS = ("not", "never", "no", "isn't", "aren't", "don't", "won't", "nicht", "kein", "keine", "nie", "pas", "jamais", "nunca", "jamás")
 REPORTS = ("said", "says", "wrote", "writes", "called", "calls", "quoted", "claimed", "sagte", "schrieb", "dit", "écrit", "dijo", "escribió")
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
-CLASSES = {w: c for c, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words}
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, SPEAKER, OWNER, PERSON = KINDS = range(9)
+LISTED = ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (SPEAKER, SPEAKERS), (OWNER, OWNERS), (PERSON, PEOPLE))
+CLASSES = {w: c for c, words in LISTED for w in words}
 CLAUSE_END = re.compile(r"[.!?;\n]")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -60,15 +72,24 @@ class Transducer(NamedTuple):
 
 def transducer(states: int, moves: dict[tuple[int, int], tuple[int, float]], waiting: frozenset[int] = frozenset()) -> Transducer:
     """Classes without a move keep the state and put out 1."""
-    return Transducer(tuple(tuple(moves.get((s, c), (s, 1.0)) for c in range(6)) for s in range(states)), waiting)
+    return Transducer(tuple(tuple(moves.get((s, c), (s, 1.0)) for c in KINDS) for s in range(states)), waiting)
 
 
 #: A negation weakens what follows within three words.
-NEGATED = transducer(4, {(s, c): (3 if c == NEGATION else max(s - 1, 0), 0.3 if s and c in (INSULT, THREAT) else 1.0) for s in range(4) for c in range(6)})
+NEGATED = transducer(4, {(s, c): (3 if c == NEGATION else max(s - 1, 0), 0.3 if s and c in (INSULT, THREAT) else 1.0) for s in range(4) for c in KINDS})
 #: After a verb of speech the words are someone else's.
 REPORTED = transducer(2, {(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.6), (1, THREAT): (1, 0.5)})
+#: A threat counts if the speaker utters it or, as in "Kill you!", it opens the clause; "stress can kill you" has another subject.
+UTTERED = transducer(3, {(0, c): (2 if c in (SPEAKER, THREAT) else 0 if c == NEGATION else 1, 1.0) for c in KINDS} | {(1, SPEAKER): (2, 1.0), (1, THREAT): (1, 0.0)})
 #: An insult weighs more, and a threat weighs anything, only against someone. A threat may name its target after it.
-AIMED = transducer(3, {(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5), (0, THREAT): (2, 1.0), (2, TARGET): (1, 1.0)}, frozenset({2}))
+AIMED = transducer(
+    4,
+    {
+        (0, TARGET): (1, 1.0), (0, OWNER): (3, 1.0), (0, THREAT): (2, 1.0), (1, INSULT): (1, 1.5),
+        (2, TARGET): (1, 1.0), (2, PERSON): (1, 1.0), (3, TARGET): (1, 1.0), (3, INSULT): (3, 1.5), (3, THREAT): (2, 1.0),
+    },
+    frozenset({2}),
+)
 
 
 def compose(*parts: Transducer) -> Transducer:
@@ -81,10 +102,10 @@ def compose(*parts: Transducer) -> Transducer:
         return number[tuple(s for s, _ in steps)], math.prod(f for _, f in steps)
 
     waiting = frozenset(number[s] for s in states if any(x in p.waiting for p, x in zip(parts, s)))
-    return Transducer(tuple(tuple(move(s, c) for c in range(6)) for s in states), waiting)
+    return Transducer(tuple(tuple(move(s, c) for c in KINDS) for s in states), waiting)
 
 
-GRAMMAR = compose(NEGATED, REPORTED, AIMED)
+GRAMMAR = compose(NEGATED, REPORTED, UTTERED, AIMED)
 
 
 class Term(NamedTuple):
@@ -203,7 +224,7 @@ def _fitted(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text") -> Model:
     """The built-in insults and threats with those learned from at most ``rows`` labelled documents (1: toxic)."""
     sample = labelled_sample(docs, labels, label, rows, key, text)
-    known = [Term(w, True, 1.0) for w in INSULTS] + [Term(w, True, 1.0, THREAT) for w in THREATS]
+    known = [Term(w, True, 1.0) for w in INSULTS] + [Term(w, True, THREAT_WEIGHT, THREAT) for w in THREATS]
     listed = {t.text for t in known}
     model = Model(known + [t for t in learn_terms(sample) if t.text not in listed])
 

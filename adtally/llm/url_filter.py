@@ -1,8 +1,8 @@
 """URL filtering: host and path rules first, then a weighted vocabulary.
 
-An Aho-Corasick automaton finds all vocabulary terms in one pass over the URL. A
-hit counts if no letter or digit touches it. Each distinct term adds its weight
-once; a URL is blocked when the sum reaches ``REJECT``, so one strict term or
+An Aho-Corasick automaton finds all vocabulary terms in one pass over the URL, its
+percent-encoded characters decoded. A hit counts if no letter or digit touches it. Each distinct
+term adds its weight once, and words of offers such as "free download" do so together; a URL is blocked when the sum reaches ``REJECT``, so one strict term or
 several distinct soft terms block it.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,8 @@ RULES = (
 REJECT = 2
 STRICT = ("porn", "porno", "xxx", "hentai", "warez", "keygen", "phishing", "malware", "escorts")
 SOFT = ("adult", "sex", "nude", "casino", "poker", "betting", "slots", "torrent", "crack", "cracked", "serial", "viagra", "pills", "loan", "bonus", "cam", "dating", "hot", "free", "download")
+#: Soft terms that also stand side by side in harmless addresses; however many, they add the weight of one.
+OFFERS = frozenset({"free", "download", "serial", "bonus", "hot"})
 TERMS = {term: REJECT for term in STRICT} | {term: 1 for term in SOFT}
 
 
@@ -64,24 +67,24 @@ def find_rule(rules: dict[str, list[Rule]], host: str, path: str) -> Rule | None
     return max(fitting, key=lambda r: (len(r.name), len(r.host)), default=None)
 
 
-def automaton(terms: dict[str, float]):
+def automaton(terms: dict[str, float], together: frozenset[str] = OFFERS):
     import ahocorasick
 
     found = ahocorasick.Automaton()
     for term, weight in terms.items():
-        found.add_word(term, (term, weight))
+        found.add_word(term, (term, "" if term in together else term, weight))
     found.make_automaton()
     return found
 
 
 def weight(found, url: str) -> float:
-    """Summed weight of the distinct terms that stand free in ``url``."""
-    url = url.lower()
+    """Summed weight of the distinct terms that stand free in ``url``, those of offers counted as one."""
+    url = unquote(url).lower()
     hits = {}
-    for end, (term, value) in found.iter(url):
+    for end, (term, name, value) in found.iter(url):
         start = end - len(term) + 1
         if not (url[start - 1 : start].isalnum() or url[end + 1 : end + 2].isalnum()):
-            hits[term] = value
+            hits[name] = max(value, hits.get(name, 0))
     return sum(hits.values())
 
 

@@ -84,6 +84,7 @@ def test_toxicity_of_held_out_documents(spark):
         ("You are an idiot.", 1.5), ("What an idiot.", 1.0), ("You are not an idiot.", 0.45), ("She said he was an idiot", 0.9),
         ("I will kill you", 1.0), ("You I will kill", 1.0), ("Kill the lights.", 0.0),
         ("I will not kill you", 0.3), ("Kill the lights. You know", 0.0), ("Kill the idiot", 1.0), ("Kill, kill you", 2.0), ("idiotic", 0.0), ("You. Idiot", 1.0), ("", 0.0),
+        ("Stress can kill you", 0.0), ("We kill your time", 0.0), ("We will kill your family", 1.0), ("I kill your dog and you are next", 1.0), ("Your idiot", 1.5),
     ],
 )
 def test_clauses_are_weighed_in_context(text, weight):
@@ -91,6 +92,20 @@ def test_clauses_are_weighed_in_context(text, weight):
     assert toxicity.weigh(text, model.matcher()) == pytest.approx(weight)
 
 
+def test_threats_are_told_from_harmless_sentences(spark):
+    # the sentences are made up for the test
+    threats = ["I will kill you", "I killed your dog and you are next", "We are going to shoot you tomorrow.", "Someone will stab your brother", "Ich werde dich umbringen", "Je vais te tuer", "Te voy a matar"]
+    harmless = ["Stress can hurt your health", "We will shoot your wedding", "Smoking kills you slowly", "The killing of the lights", "I will not hurt you", "Your family photos were shot here"]
+    rng = random.Random(4)
+    rows = [(" ".join(sentence(rng) for _ in range(5)), 0) for _ in range(300)]
+    rows += [(" ".join(sentence(rng) for _ in range(3)) + f" gnarf{rng.choice(WORDS)} " + sentence(rng), 1) for _ in range(100)]
+    docs, labels, _ = frames(spark, rows, "toxic")
+    model = toxicity.train(docs, labels)
+    asked = spark.createDataFrame(list(enumerate(threats + harmless)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score(asked, model).collect()}
+    assert [scores[i] > 0.5 for i in range(len(scores))] == [True] * len(threats) + [False] * len(harmless)
+
+
 def test_language_of_held_out_documents(spark):
     rng = random.Random(5)
     own = {"en": WORDS, "de": "strasse schnell nicht zwischen fenster garten brücke lehrer sommer geschichte".split(), "fr": "maison jardin fenêtre été hiver musique médecin marché lettre soirée".split()}
