@@ -23,18 +23,50 @@ def latest_listing(search: DataFrame) -> DataFrame:
     return latest_by_key(search, "job_id", "row_index")
 
 
+#: Bits that mark repeated keys, and how many of them make a row of marks.
+MARKS, MARKS_PER_ROW = 1 << 27, 1 << 12
+
+
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``key`` no other row has, and all others.
+
+    Most keys of a log occur once, so their rows need not be shuffled to find repeats. Only hashes of the keys
+    are shuffled; those that repeat are marked in a field of bits whose size does not grow. Where keys share a mark, some
+    rows that stand alone come with the others, never the other way round.
+    """
+    mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    row, word, bit = F.floor(mark / MARKS_PER_ROW).cast("int"), F.floor(mark % MARKS_PER_ROW / 64).cast("int"), (mark % 64).cast("int")
+    repeated = df.select(F.xxhash64(key).alias("hash"), mark.alias("mark")).groupBy("hash", "mark").count().where("count > 1")
+    words = repeated.groupBy(F.floor(F.col("mark") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark % 64 as int))")).alias("bits"))
+    per_row = MARKS_PER_ROW // 64
+    held = F.map_from_entries(F.collect_list(F.struct((F.col("word") % per_row).cast("int"), "bits")))
+    filled = F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)), lambda i: F.coalesce(F.col("held")[i], F.lit(0).cast("bigint")))
+    marks = words.groupBy(F.floor(F.col("word") / per_row).cast("int").alias("_row")).agg(held.alias("held")).select("_row", filled.alias("_marks"))
+    placed = df.withColumns({"_row": row, "_word": word, "_bit": bit}).join(F.broadcast(marks), "_row", "left")
+    marked = F.coalesce(F.expr("shiftright(_marks[_word], _bit) & 1L = 1L"), F.lit(False))
+    return placed.where(~marked).select(*df.columns), placed.where(marked).select(*df.columns)
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """One whole row per ``key``; exact repeats collapse, and which of several differing
     rows survives is left open (the event store keeps whichever write came last).
 
     The greatest whole row wins, so the choice is repeatable; the aggregate
     combines on the map side, so a key repeated across a third of the log
-    reaches the reducer once per task. (``dropDuplicates`` measured faster but,
-    composed with ``exceptAll``, failed to plan on Spark 4.1.)
+    reaches the reducer once per task. Rows with a key of their own skip it.
+    (``dropDuplicates`` measured faster but, composed with ``exceptAll``,
+    failed to plan on Spark 4.1.)
     """
     cols = df.columns
-    agg = df.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("r"))
-    return agg.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    alone, repeated = split_repeated(df, key)
+    agg = repeated.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("r"))
+    return alone.union(agg.select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+
+
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``df``; only rows whose ``key`` repeats are compared."""
+    alone, repeated = split_repeated(df, key)
+    return alone.union(repeated.distinct())
 
 
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
