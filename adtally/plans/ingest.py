@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.functions.eventtime import uuid_event_time
+from adtally.operators import keyed
 from adtally.operators.events import bad_uuid_rows, valid_uuid_rows
 from adtally.session import run_dir, use_utc
 from adtally.sources.tables import read_tracking
@@ -24,12 +25,11 @@ INGESTED_COLUMNS = [f.name for f in schemas.TRACKING.fields] + ["event_time", "e
 def ingest_rows(tracking: DataFrame) -> DataFrame:
     """Distinct decodable rows with ``event_time`` and ``event_date``.
 
-    ``distinct`` keys the aggregate on every column, which keeps it a hash
-    aggregate with map-side combining (a first-value aggregate over text
-    columns would fall back to sorting).
+    Equal rows have the same ``create_time``, so the rows of keys that occur
+    once are not shuffled.
     """
     t = uuid_event_time("create_time")
-    return valid_uuid_rows(tracking).distinct().select("*", t.alias("event_time"), F.to_date(t).alias("event_date"))
+    return keyed.distinct_rows(valid_uuid_rows(tracking), "create_time").select("*", t.alias("event_time"), F.to_date(t).alias("event_date"))
 
 
 def write_ingested(rows: DataFrame, out_path: str) -> None:
