@@ -70,20 +70,14 @@ def _known_visitor():
     return F.coalesce(F.col("uid") != "", F.lit(False))
 
 
-def visitor_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
-    """Each visitor's events grouped into visits that end with a pause longer than the gap.
-
-    An event starts a visit if none came within the gap before it, and belongs to the last visit that
-    started. Both are found in spans of an hour, so a robot's events do not gather in one task.
-    """
-    use_utc(spark)
-    seen = events.accepted_events(read_tracking(spark, root), ["uid"]).where(_known_visitor()).select("uid", "event_time", "custom_track", "job_id")
+def visits(seen: DataFrame, gap_seconds: int, span: int | None) -> DataFrame:
+    """Visits of each ``uid``, whose events are ordered in spans of so many seconds, or as a whole."""
     # events of one second are always in one visit
     order = F.struct("custom_track", "job_id")
-    seen = sequences.with_previous(seen, ["uid"], "event_time", [order], F.col("event_time"), "before")
+    seen = sequences.with_previous(seen, ["uid"], "event_time", [order], F.col("event_time"), "before", span)
     starts = F.col("before").isNull() | (F.unix_timestamp("event_time") - F.unix_timestamp("before") > gap_seconds)
     begun = F.when(starts, F.col("event_time"))
-    seen = sequences.with_previous(seen.withColumn("begun", begun), ["uid"], "event_time", [order], F.col("begun"), "earlier")
+    seen = sequences.with_previous(seen.withColumn("begun", begun), ["uid"], "event_time", [order], F.col("begun"), "earlier", span)
     applied = rollup.count_of(rollup.QUALIFIED) + rollup.count_of(rollup.UNQUALIFIED)
     return seen.groupBy("uid", F.coalesce("begun", "earlier").alias("session_start")).agg(
         F.max("event_time").alias("session_end"), F.count("*").alias("events"),
@@ -92,6 +86,24 @@ def visitor_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) ->
     )
 
 
+def visitor_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each visitor's events grouped into visits that end with a pause longer than the gap.
+
+    An event starts a visit if none came within the gap before it, and belongs to the last visit that
+    started. For robots both are found in spans of an hour, so that their events do not gather in one task.
+    """
+    use_utc(spark)
+    tracking = read_tracking(spark, root).where(_known_visitor())
+    path = f"{run_dir(spark, 'visitor_sessions')}/busy"
+    sequences.busy_keys(tracking, ["uid"]).write.parquet(path)
+    busy = spark.read.schema("uid string").parquet(path)
+    seen = lambda rows: events.accepted_events(rows, ["uid"]).select("uid", "event_time", "custom_track", "job_id")
+    if busy.isEmpty():
+        return visits(seen(tracking), gap_seconds, None)
+    others, robots = (tracking.join(F.broadcast(busy), "uid", how) for how in ("left_anti", "left_semi"))
+    return visits(seen(others), gap_seconds, None).union(visits(seen(robots), gap_seconds, 3600))
+
+
 def last_click_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Conversions and applications credited to the publisher of the visitor's last click on the job.
 
