@@ -156,3 +156,16 @@ def test_matches_are_found_once_across_restarts_in_any_order(spark, scratch):
     hours = lambda t: (t - DAY).total_seconds() / 3600
     assert sorted((hours(r.click_time), hours(r.conversion_time)) for r in found) == [(0, 10), (0, 168), (1, 10), (1, 168)]
     assert {r.publisher_id for r in found} == {5}
+
+
+def test_matches_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"common word{i % 7} word{i % 3}") for i in range(60)], "id long, text string")
+    index = listings.inverted_index(docs, "id", F.col("text"))
+    titles = spark.createDataFrame([("Common word1",), ("word2 word5",), ("absent",)], "query string")
+    whole = sorted(listings.best_matches(titles, index, "id", 4).collect())
+    monkeypatch.setattr(listings, "MATCHES", 10)
+    dealt = []
+    repartition = type(index).repartition
+    monkeypatch.setattr(type(index), "repartition", lambda frame, n, *by: dealt.append(n) or repartition(frame, n, *by))
+    assert sorted(listings.best_matches(titles, index, "id", 4).collect()) == whole and len(whole) == 8
+    assert dealt[0] >= 6
