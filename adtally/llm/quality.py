@@ -30,6 +30,9 @@ PENALTY = 1e-5
 #: Documents that score less are rejected.
 ACCEPTED = 0.3
 
+#: Bytes of text whose lines are read at once; the arrays for them take some 40 times as much.
+READ_BYTES = 1 << 20
+
 OWN = ("symbols", "capitals", "digits", "marks", "repeats", "word length", "length")
 BESIDE = (0, 1, 4)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -158,7 +161,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 0):
+        for batch in portions(batches, 0, READ_BYTES):
             lines = read_lines(rows_of(batch.column(0)))
             texts = np.split(lines.features.astype("<f4"), np.cumsum(lines.counts)[:-1])
             runs = [(x[at : at + RUN].tobytes(), good, at == 0) for x, good in zip(texts, batch.column(1).to_pylist()) for at in range(0, len(x), RUN)]
@@ -182,7 +185,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 1):
+        for batch in portions(batches, 1, READ_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(rows_of(batch.column(1))), pa.float64())], [key, "score"])
 
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("score", T.DoubleType())])
@@ -194,7 +197,7 @@ def accepted(docs: DataFrame, model: Model, text: str = "text", least: float = A
     at = docs.columns.index(text)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, at):
+        for batch in portions(batches, at, READ_BYTES):
             yield batch.filter(pa.array(model.score(rows_of(batch.column(at))) >= least))
 
     return docs.mapInArrow(work, docs.schema)
