@@ -33,7 +33,9 @@ from adtally.llm.bpe import token_bytes
 from adtally.llm.frames import kept, portions, rows_of
 
 #: Fragments remembered by one task; when full, remembering starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
+#: Bytes of text in a block of documents; the arrays for its links take some 60 times as much.
+BLOCK_BYTES = 4 << 20
 #: How sentencepiece writes a space, and a byte that no piece has.
 SPACE = "▁"
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -219,7 +221,7 @@ def aligned(docs: DataFrame, vocabulary: str, pieces: bytes, key: str, text: str
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(vocabulary, pieces)
         first = TaskContext.get().partitionId() << 33
-        for i, batch in enumerate(portions(batches, 1)):
+        for i, batch in enumerate(portions(batches, 1, BLOCK_BYTES)):
             columns = aligned_block(aligner, rows_of(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([first + i] * len(batch), pa.int64()), *columns], schema.names)
 
