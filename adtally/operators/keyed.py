@@ -27,26 +27,41 @@ def latest_listing(search: DataFrame) -> DataFrame:
 MARKS, MARKS_PER_ROW = 1 << 27, 1 << 12
 
 
-def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """``df`` in two parts: rows whose ``key`` no other row has, and all others.
+def key_marks(keys: DataFrame) -> DataFrame:
+    """A field of bits, whose size does not grow, with a bit set for each of the ``hash`` values of keys."""
+    per_row = MARKS_PER_ROW // 64
+    marked = keys.select(F.pmod("hash", F.lit(MARKS)).alias("mark"))
+    words = marked.groupBy(F.floor(F.col("mark") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark % 64 as int))")).alias("bits"))
+    held = F.map_from_entries(F.collect_list(F.struct((F.col("word") % per_row).cast("int"), "bits")))
+    filled = F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)), lambda i: F.coalesce(F.col("held")[i], F.lit(0).cast("bigint")))
+    return words.groupBy(F.floor(F.col("word") / per_row).cast("int").alias("_row")).agg(held.alias("held")).select("_row", filled.alias("_marks"))
 
-    Most keys of a log occur once, so their rows need not be shuffled to find repeats. Only hashes of the keys
-    are shuffled; those that repeat are marked in a field of bits whose size does not grow. Where keys share a mark, some
-    rows that stand alone come with the others, never the other way round.
+
+def split_marked(df: DataFrame, key: str, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts, without a shuffle: rows whose ``key`` has no mark, and all others.
+
+    Where keys share a mark, some rows that have none of the marked keys come with the others, never the other way round.
     """
     mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
     row, word, bit = F.floor(mark / MARKS_PER_ROW).cast("int"), F.floor(mark % MARKS_PER_ROW / 64).cast("int"), (mark % 64).cast("int")
-    repeated = df.select(F.xxhash64(key).alias("hash"), mark.alias("mark")).groupBy("hash", "mark").count().where("count > 1")
-    words = repeated.groupBy(F.floor(F.col("mark") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark % 64 as int))")).alias("bits"))
-    per_row = MARKS_PER_ROW // 64
-    held = F.map_from_entries(F.collect_list(F.struct((F.col("word") % per_row).cast("int"), "bits")))
-    filled = F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)), lambda i: F.coalesce(F.col("held")[i], F.lit(0).cast("bigint")))
-    marks = words.groupBy(F.floor(F.col("word") / per_row).cast("int").alias("_row")).agg(held.alias("held")).select("_row", filled.alias("_marks"))
     placed = df.withColumns({"_row": row, "_word": word, "_bit": bit}).join(F.broadcast(marks), "_row", "left")
     marked = F.coalesce(F.expr("shiftright(_marks[_word], _bit) & 1L = 1L"), F.lit(False))
     return placed.where(~marked).select(*df.columns), placed.where(marked).select(*df.columns)
 
 
+def repeated_marks(keys: DataFrame) -> DataFrame:
+    """Marks of the keys that occur more than once in the only column of ``keys``. Just their hashes are shuffled."""
+    return key_marks(keys.select(F.xxhash64(*keys.columns).alias("hash")).groupBy("hash").count().where("count > 1"))
+
+
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``key`` no other row has, and all others.
+
+    Most keys of a log occur once, so their rows need not be shuffled to find repeats.
+    """
+    return split_marked(df, key, repeated_marks(df.select(key)))
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """One whole row per ``key``; exact repeats collapse, and which of several differing
     rows survives is left open (the event store keeps whichever write came last).
@@ -63,10 +78,14 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     return alone.union(agg.select(*[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def distinct_rows(df: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of ``df``; only rows whose ``key`` repeats are compared."""
-    alone, repeated = split_repeated(df, key)
-    return alone.union(repeated.distinct())
+def distinct_rows(df: DataFrame, key: str, known: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of ``df`` that ``known`` does not have; only rows whose ``key`` repeats, in either, are compared."""
+    if known is None:
+        alone, repeated = split_repeated(df, key)
+        return alone.union(repeated.distinct())
+    marks = repeated_marks(df.select(key).union(known.select(key)))
+    alone, repeated = split_marked(df, key, marks)
+    return alone.union(repeated.subtract(split_marked(known.select(df.columns), key, marks)[1]))
 
 
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:

@@ -22,14 +22,14 @@ from adtally.sources.tables import read_tracking
 INGESTED_COLUMNS = [f.name for f in schemas.TRACKING.fields] + ["event_time", "event_date"]
 
 
-def ingest_rows(tracking: DataFrame) -> DataFrame:
-    """Distinct decodable rows with ``event_time`` and ``event_date``.
+def ingest_rows(tracking: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Distinct decodable rows, without those in ``known``, with ``event_time`` and ``event_date``.
 
     Equal rows have the same ``create_time``, so the rows of keys that occur
     once are not shuffled.
     """
     t = uuid_event_time("create_time")
-    return keyed.distinct_rows(valid_uuid_rows(tracking), "create_time").select("*", t.alias("event_time"), F.to_date(t).alias("event_date"))
+    return keyed.distinct_rows(valid_uuid_rows(tracking), "create_time", known).select("*", t.alias("event_time"), F.to_date(t).alias("event_date"))
 
 
 def write_ingested(rows: DataFrame, out_path: str) -> None:

@@ -1,27 +1,28 @@
 """Streaming ingest of the raw event log and its change feed.
 
 The event log is read as a file stream: files already present form the
-initial snapshot, files added later are the changes. Outputs use Spark's file
-sink, whose commit log makes every micro-batch exactly-once: a batch replayed
-after a failure never leaves a second copy of its rows, and readers of the
-output folder only see committed files.
-
-Exact repeated rows are removed across batches with streaming deduplication on
-the key text plus a 96-bit fingerprint of the whole row; the state holds one
-such entry per distinct row.
+initial snapshot, files added later are the changes. Accepted rows are written
+by event date and, within it, by micro-batch, so a batch replayed after a failure
+replaces its own rows. The quarantine and the change feed use Spark's file sink,
+whose commit log leaves no second copy either.
+
+Exact repeated rows are removed across batches by comparing a batch with what
+earlier ones wrote for the same dates: equal rows have the same key, and so the
+same date. Only rows whose key occurs again are shuffled for this.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally import schemas
 from adtally.functions.eventtime import uuid_event_time
-from adtally.operators.events import bad_uuid_rows, rest_digest, valid_uuid_rows
-from adtally.session import keep_state_on_disk
-from adtally.sources.paths import filesystem
+from adtally.operators.events import bad_uuid_rows, valid_uuid_rows
+from adtally.plans.ingest import ingest_rows
+from adtally.sources.paths import filesystem, path_exists
 from adtally.sources.topic import json_messages
 
 
@@ -44,14 +45,8 @@ def read_tracking_stream(spark: SparkSession, source: str, max_files_per_trigger
     return reader.parquet(source)
 
 
-def distinct_accepted_stream(stream: DataFrame) -> DataFrame:
-    """Decodable rows, exact repeats dropped across all batches, with event time and date."""
-    cols = [f.name for f in schemas.TRACKING.fields]
-    keyed = valid_uuid_rows(stream).withColumn("_row", rest_digest(cols))
-    t = uuid_event_time("create_time")
-    return keyed.dropDuplicates(["create_time", "_row"]).select(*cols, t.alias("event_time"), F.to_date(t).alias("event_date"))
-
-
+#: Accepted rows as they are stored.
+WRITTEN = T.StructType([*schemas.INGESTED.fields, T.StructField("batch_id", T.LongType())])
 #: Files that one trigger of the ingest writes for a date, at most.
 FILES_PER_DATE = 4
 
@@ -60,6 +55,30 @@ def _apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def earlier_rows(batch: DataFrame, out_path: str, epoch: int) -> DataFrame | None:
+    """What batches before ``epoch`` wrote for the dates that ``batch`` has rows of; None if nothing is written."""
+    spark = batch.sparkSession
+    if not path_exists(spark, out_path):
+        return None
+    dates = valid_uuid_rows(batch).select(F.to_date(uuid_event_time("create_time")).alias("date")).distinct()
+    found = [r.date for r in dates.collect()]
+    return spark.read.schema(WRITTEN).parquet(out_path).where(F.col("event_date").isin(found) & (F.col("batch_id") < epoch))
+
+
+def write_accepted(batch: DataFrame, epoch: int, out_path: str) -> None:
+    """Add the rows of ``batch`` that no earlier batch wrote. Writing the same batch again replaces its rows."""
+    near = F.pmod(F.xxhash64("create_time"), F.lit(FILES_PER_DATE))
+    (
+        ingest_rows(batch, earlier_rows(batch, out_path, epoch))
+        .withColumn("batch_id", F.lit(epoch).cast("bigint"))
+        .repartition("event_date", near)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date", "batch_id")
+        .parquet(out_path)
+    )
+
+
 def start_tracking_ingest(
     stream: DataFrame, out_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
@@ -67,16 +86,11 @@ def start_tracking_ingest(
 
     Each trigger's rows are gathered by date, so it adds ``FILES_PER_DATE`` files to a date at most.
     """
-    keep_state_on_disk(stream.sparkSession)
-    near = F.pmod(F.xxhash64("create_time"), F.lit(FILES_PER_DATE))
     accepted = _apply_trigger(
-        distinct_accepted_stream(stream)
-        .repartition("event_date", near)
-        .writeStream.format("parquet")
-        .partitionBy("event_date")
+        stream.writeStream.foreachBatch(lambda batch, epoch: write_accepted(batch, epoch, out_path))
         .option("checkpointLocation", f"{checkpoint}/accepted"),
         trigger,
-    ).start(out_path)
+    ).start()
     quarantine = _apply_trigger(
         bad_uuid_rows(stream).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine"),
         trigger,
@@ -94,9 +108,10 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 
 def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
-    """Accepted rows as committed by the file sink (event_date comes from the folder)."""
-    df = spark.read.schema(schemas.INGESTED).parquet(out_path)
-    return df.select(*[f.name for f in schemas.TRACKING.fields], "event_time", "event_date")
+    """Accepted rows as written (event_date comes from the folder); none before the first batch."""
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], schemas.INGESTED)
+    return spark.read.schema(WRITTEN).parquet(out_path).select(*schemas.INGESTED.names)
 
 
 def tracking_from_messages(messages: DataFrame) -> DataFrame:

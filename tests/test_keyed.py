@@ -23,3 +23,10 @@ def test_shared_marks_lose_no_repeat(spark, monkeypatch):
     alone, repeated = keyed.split_repeated(rows.union(spark.createDataFrame([(None, 1), (None, 1)], rows.schema)), "key")
     assert alone.count() + repeated.count() == 1002 and alone.groupBy("key").count().where("count > 1").isEmpty()
     assert keyed.one_row_per_key(rows, "key").count() == 970
+
+
+def test_known_rows_are_left_out(spark):
+    rows = spark.range(300).select((F.col("id") % 250).cast("string").alias("key"), F.when(F.col("id") % 3 > 0, F.col("id") % 2).alias("value"))
+    known = rows.where("key < '2'").union(spark.createDataFrame([("3", 7), (None, 1)], rows.schema))
+    expected = set(rows.collect()) - set(known.collect())
+    assert sorted(map(str, keyed.distinct_rows(rows, "key", known).collect())) == sorted(map(str, expected))

@@ -124,3 +124,30 @@ def test_an_unnamed_marker_counts_for_nothing(spark, scratch):
 def test_one_trigger_writes_few_files_for_a_date(spark, root):
     files = JOBS["continuous_tracking_ingest"](spark, root).select("event_date", F.input_file_name().alias("f")).distinct()
     assert max(r["count"] for r in files.groupBy("event_date").count().collect()) <= ingest.FILES_PER_DATE
+
+
+def _made_up_events(spark, n):
+    """Events on two days, each with a key of its own."""
+    key = F.format_string("%08x-%s-11f1-8000-000000000001", F.col("id"), F.when(F.col("id") % 2 == 0, "1000").otherwise("1100"))
+    given = {"create_time": key, "job_id": F.col("id")}
+    return spark.range(n).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.TRACKING.fields])
+
+
+def test_replayed_ingest_batches_leave_the_output_unchanged(spark, scratch):
+    rows = _made_up_events(spark, 400)
+    first, second = rows.where("job_id % 4 < 3"), rows.where("job_id % 4 > 1")
+    for epoch, batch in ((0, first.union(first)), (1, second), (0, first.union(first)), (1, second)):
+        ingest.write_accepted(batch, epoch, f"{scratch}/out")
+        if epoch:
+            assert_same_rows(ingest.read_ingested(spark, f"{scratch}/out").select(*rows.columns).collect(), rows.collect(), "ingest")
+
+
+def test_ingest_keeps_no_copy_of_the_log_in_its_state(spark, scratch):
+    rows = _made_up_events(spark, 400)
+    for part in ("a", "b"):
+        rows.coalesce(1).write.parquet(f"{scratch}/src/{part}")
+    stream = ingest.read_tracking_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
+    queries = ingest.start_tracking_ingest(stream, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ckpt")
+    ingest.run_until_caught_up(queries)
+    assert ingest.read_ingested(spark, f"{scratch}/out").count() == 400
+    assert all(not p["stateOperators"] for q in queries for p in q.recentProgress)
