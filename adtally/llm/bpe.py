@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.llm.frames import portions, rows_of
+from adtally.session import send_small_batches
 
 SPACES = b" \t\n\v\f\r"
 #: Fragments remembered by one task; when full, remembering starts afresh.
@@ -121,6 +122,7 @@ def read_vocabulary(path: str) -> str:
 
 def _mapped(frame: DataFrame, key: str, column: str, outputs: list[T.StructField], work: Callable) -> DataFrame:
     schema = T.StructType([T.StructField(key, frame.schema[key].dataType), *outputs])
+    send_small_batches(frame.sparkSession)
     return frame.select(key, column).mapInArrow(work, schema)
 
 

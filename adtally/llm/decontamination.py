@@ -21,7 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import kept, row_mark, unused
+from adtally.llm.frames import kept, marked_apart, row_mark, unused
 
 #: What stands between words: ASCII characters that are neither letters nor digits.
 GAPS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -141,9 +141,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that are not contaminated.
 
-    What is to go is written first: while it is small it is sent to every task, and texts are not shuffled.
+    What is to go is written first, and only texts that it may name are shuffled.
     """
     row = unused("_row", docs)
     marked = docs.withColumn(row, row_mark(key))
     flagged = kept(contamination(marked, benchmark, key=row).where(is_contaminated()).select(row), "contaminated")
-    return marked.join(flagged, row, "left_anti").select(docs.columns)
+    alone, rest = marked_apart(marked, row, flagged)
+    return alone.union(rest.join(flagged, row, "left_anti").select(marked.columns)).select(docs.columns)

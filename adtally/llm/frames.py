@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.operators.keyed import key_marks, split_marked, unused
 from adtally.session import run_dir
 
 PORTION_BYTES = 8 << 20
@@ -59,6 +60,8 @@ def portions(batches: Iterable[pa.RecordBatch], text: int, limit: int = PORTION_
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+            # Arrow keeps what it no longer uses, and the task's process lives on for later tasks
+            pa.default_memory_pool().release_unused()
 
 
 def crc32_of(key: str) -> Column:
@@ -72,12 +75,12 @@ def row_mark(key: str, text: str = "text") -> Column:
     return F.md5(F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit("\0"), F.coalesce(F.col(text), F.lit(""))).cast("binary"))
 
 
-def unused(name: str, frame: DataFrame) -> str:
-    """``name``, or a longer one if ``frame`` has such a column."""
-    taken = {c.lower() for c in frame.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+def marked_apart(docs: DataFrame, row: str, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows that ``found`` surely does not name in its column ``row``, and all others.
+
+    However many rows are found, what is sent to every task does not grow, and the texts of the first part are not shuffled.
+    """
+    return split_marked(docs, row, key_marks(found.select(F.xxhash64(row).alias("hash"))))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id", text: str = "text") -> DataFrame:

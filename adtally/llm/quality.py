@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.llm.frames import crc32_of, labelled_sample, portions, rows_of
+from adtally.session import send_small_batches
 
 #: Labelled documents that a model is fitted on, at most.
 TRAINING_ROWS = 4000
@@ -189,6 +190,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(rows_of(batch.column(1))), pa.float64())], [key, "score"])
 
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("score", T.DoubleType())])
+    send_small_batches(docs.sparkSession)
     return docs.select(key, text).mapInArrow(work, schema)
 
 
@@ -200,6 +202,7 @@ def accepted(docs: DataFrame, model: Model, text: str = "text", least: float = A
         for batch in portions(batches, at, READ_BYTES):
             yield batch.filter(pa.array(model.score(rows_of(batch.column(at))) >= least))
 
+    send_small_batches(docs.sparkSession)
     return docs.mapInArrow(work, docs.schema)
 
 

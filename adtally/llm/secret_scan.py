@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import kept, row_mark, unused
+from adtally.llm.frames import kept, marked_apart, row_mark, unused
 from adtally.llm.secret_examples import examples
 
 SHORTEST = 12
@@ -173,7 +173,8 @@ def redacted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     row, model = unused("_row", docs), trained(docs.sparkSession)
     marked = docs.withColumn(row, row_mark(key, text))
     having = kept(judged(marked, model, row, text).where("secret").select(F.col("id").alias(row)).distinct(), "having")
-    clean, leaking = (marked.join(having, row, how) for how in ("left_anti", "left_semi"))
+    alone, rest = marked_apart(marked, row, having)
+    clean, leaking = (rest.join(having, row, how).select(marked.columns) for how in ("left_anti", "left_semi"))
 
     anywhere = ~F.col("assigned") | (F.length("value") >= DISTINCT) & F.col("value").rlike("[0-9]")
     found, put = (F.when(anywhere, x).otherwise(F.concat("before", x)) for x in (F.col("value"), F.lit(MASK)))
@@ -182,4 +183,4 @@ def redacted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     longest = F.array_sort(secrets["_secrets"], lambda a, b: F.length(b.found) - F.length(a.found))
     masked = F.aggregate(longest, leaking[text], lambda t, s: F.replace(t, s.found, s.put))
     joined = leaking.join(secrets, leaking[row] == secrets["_id"])
-    return clean.select(docs.columns).union(joined.select(*(masked.alias(c) if c == text else leaking[c] for c in docs.columns)))
+    return alone.union(clean).select(docs.columns).union(joined.select(*(masked.alias(c) if c == text else leaking[c] for c in docs.columns)))

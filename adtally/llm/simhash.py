@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.llm.components import connected_components
-from adtally.llm.frames import kept, portions, row_mark, rows_of, unused
+from adtally.llm.frames import kept, marked_apart, portions, row_mark, rows_of, unused
+from adtally.session import send_small_batches
 
 BITS = 64
 SEED = 42
@@ -66,6 +67,7 @@ def fingerprints(docs: DataFrame, words: int, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
 
     schema = T.StructType([T.StructField("id", docs.schema[key].dataType), T.StructField("bits", T.LongType())])
+    send_small_batches(docs.sparkSession)
     return docs.select(key, text).mapInArrow(work, schema)
 
 
@@ -220,17 +222,17 @@ def fingerprint_groups(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame, words: int = 3, radius: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``docs`` from each group: that with the smallest key, NULL coming last.
 
-    Only digests of the rows to remove are joined with the documents, so texts are not shuffled while these
-    are few enough to be sent to every task. Rows alike in key and text are one: the first of them stays.
+    Only texts of rows that may have to go are shuffled, with digests of those that do. Rows alike in key and text
+    are one: the first of them stays.
     """
-    row = unused("_row", docs)
+    row, stays = unused("_row", docs), unused("_stays", docs)
     marked = docs.withColumn(row, row_mark(key, text))
     # ordered so that the smallest of a group is the one to stay
     place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(row).alias("mark"))
     groups = near_duplicates(marked.select(place.alias("place"), F.col(text).alias("text")), words, radius, "place", "text")
     same = groups.groupBy("place", "component").agg((F.count("*") > 1).alias("repeated"))
     others = kept(same.where((F.col("place") != F.col("component")) | F.col("repeated")).select(
-        F.col("place.mark").alias(row), (F.col("place") == F.col("component")).alias("stays")), "others")
-    alone = marked.join(others.select(row), row, "left_anti")
-    repeated = marked.join(others.where("stays").select(row), row, "left_semi").dropDuplicates([row])
-    return alone.union(repeated).select(docs.columns)
+        F.col("place.mark").alias(row), (F.col("place") == F.col("component")).alias(stays)), "others")
+    alone, rest = marked_apart(marked, row, others)
+    staying = rest.join(others, row, "left").where(F.coalesce(stays, F.lit(True))).dropDuplicates([row])
+    return alone.select(docs.columns).union(staying.select(docs.columns))

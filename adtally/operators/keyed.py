@@ -23,7 +23,15 @@ def latest_listing(search: DataFrame) -> DataFrame:
     return latest_by_key(search, "job_id", "row_index")
 
 
-#: Bits that mark repeated keys, and how many of them make a row of marks.
+def unused(name: str, frame: DataFrame) -> str:
+    """``name``, or a longer one if ``frame`` has such a column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+#: Bits that mark keys, and how many of them make a row of marks.
 MARKS, MARKS_PER_ROW = 1 << 27, 1 << 12
 
 
@@ -42,10 +50,11 @@ def split_marked(df: DataFrame, key: str, marks: DataFrame) -> tuple[DataFrame,
 
     Where keys share a mark, some rows that have none of the marked keys come with the others, never the other way round.
     """
-    mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
-    row, word, bit = F.floor(mark / MARKS_PER_ROW).cast("int"), F.floor(mark % MARKS_PER_ROW / 64).cast("int"), (mark % 64).cast("int")
-    placed = df.withColumns({"_row": row, "_word": word, "_bit": bit}).join(F.broadcast(marks), "_row", "left")
-    marked = F.coalesce(F.expr("shiftright(_marks[_word], _bit) & 1L = 1L"), F.lit(False))
+    mark, row, bits = (unused(name, df) for name in ("_mark", "_row", "_bits"))
+    place = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    placed = df.withColumns({mark: place, row: F.floor(place / MARKS_PER_ROW).cast("int")}).join(F.broadcast(marks.toDF(row, bits)), row, "left")
+    word = F.get(F.col(bits), F.floor(F.col(mark) % MARKS_PER_ROW / 64).cast("int"))
+    marked = F.coalesce(F.call_function("shiftright", word, (F.col(mark) % 64).cast("int")).bitwiseAND(F.lit(1)) == 1, F.lit(False))
     return placed.where(~marked).select(*df.columns), placed.where(marked).select(*df.columns)
 
 

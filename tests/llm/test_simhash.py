@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm import simhash
 from adtally.llm.components import connected_components
+from adtally.llm.frames import marked_apart
 
 
 def plain_fingerprint(text, n=3):
@@ -102,3 +103,13 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(5, 5), (100, 101), (101, 100), (None, 3)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(2, 61)} | {101: 100}
+
+
+def test_texts_that_stay_are_not_shuffled(spark):
+    """However many rows are removed, the others do not go through a join with them."""
+    docs = spark.range(600).select("id", F.concat_ws(" ", F.lit("text"), F.sha2((F.col("id") % 590).cast("string"), 256), F.sha2((F.col("id") % 590 + 1000).cast("string"), 256)).alias("text"))
+    gone = docs.where("id >= 590").select(F.md5(F.col("id").cast("string").cast("binary")).alias("_row"))
+    marked = docs.withColumn("_row", F.md5(F.col("id").cast("string").cast("binary")))
+    alone, rest = marked_apart(marked, "_row", gone)
+    assert rest.count() == 10 and alone.count() == 590
+    assert {r.id for r in simhash.one_of_each(docs, key="id").collect()} == set(range(590))
