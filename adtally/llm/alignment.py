@@ -31,11 +31,12 @@ from pyspark.sql import types as T
 
 from adtally.llm.bpe import token_bytes
 from adtally.llm.frames import kept, portions, rows_of
+from adtally.session import send_small_batches
 
 #: Fragments remembered by one task; when full, remembering starts afresh.
 REMEMBERED = 400_000
 #: Bytes of text in a block of documents; the arrays for its links take some 60 times as much.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: How sentencepiece writes a space, and a byte that no piece has.
 SPACE = "▁"
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -226,6 +227,7 @@ def aligned(docs: DataFrame, vocabulary: str, pieces: bytes, key: str, text: str
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([first + i] * len(batch), pa.int64()), *columns], schema.names)
 
     schema = T.StructType([T.StructField("id", docs.schema[key].dataType), *ALIGNED])
+    send_small_batches(docs.sparkSession)
     return docs.select(key, text).mapInArrow(work, schema)
 
 
