@@ -1,10 +1,9 @@
 """Alignment of two tokenizers' tokens over the same texts.
 
 Where tokens of both end together, a text is cut into groups; tokens of one group
-correspond. The ends come from the spans that the tokenizers report, one in
-characters, the other in bytes. Spans only cut between characters, so tokens that
-split a character, and bytes that stand for themselves, are refined by the length of
-what they decode to.
+correspond. The ends of the byte-level tokens come from the spans that their tokenizer
+reports. Spans only cut between characters, so tokens that split a character are refined
+by the length of what they decode to. Pieces end after the bytes that they stand for.
 
 Where no token of either vocabulary reaches over a space, both end before it, so
 texts are aligned in fragments from such a space to the next. Fragments recur, and each is tokenized
@@ -34,9 +33,11 @@ from adtally.llm.frames import kept, portions, rows_of
 from adtally.session import send_small_batches
 
 #: Fragments remembered by one task; when full, remembering starts afresh.
-REMEMBERED = 400_000
-#: Bytes of text in a block of documents; the arrays for its links take some 60 times as much.
+REMEMBERED = 600_000
+#: Bytes of text in a block of documents.
 BLOCK_BYTES = 2 << 20
+#: Bytes of text whose links are listed at once, which takes many times as much memory.
+LISTED_BYTES = 1 << 18
 #: How sentencepiece writes a space, and a byte that no piece has.
 SPACE = "▁"
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -83,6 +84,8 @@ class Aligner:
         self.first_bytes = token_bytes(self.first)
         self.second_bytes = [piece_bytes(self.second.id_to_piece(i), self.second.is_byte(i)) for i in range(self.second.get_piece_size())]
         self.first_sizes, self.second_sizes = (np.array(list(map(len, known))) for known in (self.first_bytes, self.second_bytes))
+        self.names = list(map(str, range(max(len(self.first_bytes), len(self.second_bytes)))))
+        self.digits = np.array(list(map(len, self.names)))
         joined = {t[i] for t in (*self.first_bytes, *self.second_bytes) for i in range(len(t) - 1) if t[i + 1] == 0x20}
         # spaces at the end of a text stay with the last word
         self.uncertain = joined | {0x20}
@@ -91,33 +94,35 @@ class Aligner:
 
     def forget(self) -> None:
         self.numbers: dict[bytes, int] = {}
-        self.written: list[str] = []
-        #: Per fragment: tokens of both, groups, links and whether both decode to the fragment.
-        self.sizes = array("q")
+        #: The groups' ids of all fragments, a semicolon behind each group, and where each fragment's begin.
+        self.written = bytearray()
+        self.written_from = array("q", [0])
+        #: Per fragment: tokens of both, groups and links; no groups if one of them changes it.
+        self.sizes = array("i")
         self.starts = array("q", [0])
         self.pairs = array("q")
 
     def first_tokens(self, texts: list[str], data: bytes, bases: np.ndarray) -> Tokens:
-        found = self.first.encode_batch(texts, add_special_tokens=False)
-        counts = [len(e.ids) for e in found]
+        # one by one, as encode_batch starts a thread for every core, each with memory of its own
+        found = [self.first.encode(t, add_special_tokens=False) for t in texts]
+        counts = list(map(len, found))
         ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int64, sum(counts))
         spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in found)), np.int64, 2 * len(ids)).reshape(-1, 2)
         # from characters of a fragment to bytes of all
         byte = np.frombuffer(data, np.uint8)
         at = np.append(np.flatnonzero((byte & 0xC0) != 0x80), len(byte))
         spans = at[spans + np.repeat(np.searchsorted(at, bases), counts)[:, None]]
-        return self.placed(ids, spans, self.first_bytes, self.first_sizes, data)
+        return Tokens(ids, token_ends(spans[:, 0], spans[:, 1], self.first_sizes[ids]), self.same(ids, self.first_bytes, data))
 
-    def second_tokens(self, texts: list[str], data: bytes, bases: np.ndarray) -> Tokens:
-        found = [e.pieces for e in self.second.encode(texts, return_type="proto", num_threads=1)]
-        flat = np.array([(p.id, p.begin, p.end) for pieces in found for p in pieces], np.int64).reshape(-1, 3)
-        # spans do not count the space that is put before a text, nor do they hold it
-        spans = flat[:, 1:] + np.repeat(bases + 1, list(map(len, found)))[:, None]
-        return self.placed(flat[:, 0], spans, self.second_bytes, self.second_sizes, data)
+    def second_tokens(self, texts: list[str], data: bytes) -> Tokens:
+        found = self.second.encode(texts, out_type=int, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(found), np.int64, sum(map(len, found)))
+        # where the pieces' bytes are the text's, their lengths say where each ends
+        return Tokens(ids, np.cumsum(self.second_sizes[ids]), self.same(ids, self.second_bytes, data))
 
-    def placed(self, ids: np.ndarray, spans: np.ndarray, known: list[bytes], sizes: np.ndarray, data: bytes) -> Tokens:
-        ends = token_ends(spans[:, 0], spans[:, 1], sizes[ids])
-        return Tokens(ids, ends, b"".join(map(known.__getitem__, ids.tolist())) == data)
+    @staticmethod
+    def same(ids: np.ndarray, known: list[bytes], data: bytes) -> bool:
+        return b"".join(map(known.__getitem__, ids.tolist())) == data
 
     def align(self, fragments: list[bytes]) -> None:
         """Tokenize fragments and remember their groups. Those that end in a certain cut are tokenized as one text."""
@@ -127,7 +132,7 @@ class Aligner:
         firsts = [i for i in range(len(fragments)) if i % JOINED == 0 or fragments[i - 1][-1] in self.uncertain]
         texts = [data[i:j].decode() for i, j in pairwise(limits[[*firsts, len(fragments)]].tolist())]
         bases = limits[firsts]
-        a, b = self.first_tokens(texts, data, bases), self.second_tokens([t[1:] for t in texts], data, bases)
+        a, b = self.first_tokens(texts, data, bases), self.second_tokens([t[1:] for t in texts], data)
         together = np.intersect1d(a.ends, b.ends, assume_unique=True) if a.right and b.right else None
         if together is None or not np.isin(limits[1:], together).all():
             # one of them changes a text; find out which
@@ -151,20 +156,21 @@ class Aligner:
         side = np.r_[2 * a_group, 2 * b_group + 1][order]
         last = np.r_[side[1:] != side[:-1], True] if len(side) else np.empty(0, bool)
         follows = np.where(last, np.where(side % 2, 2, 1), 0)
-        words = list(map("".join, zip(map(str, np.r_[a, b][order].tolist()), map(",|;".__getitem__, follows.tolist()))))
-        for i, j in pairwise((a_ends + b_ends).tolist()):
-            self.written.append("".join(words[i:j])[:-1])
+        ids = np.r_[a, b][order]
+        words = chain.from_iterable(zip(map(self.names.__getitem__, ids.tolist()), map(",|;".__getitem__, follows.tolist())))
+        ends = np.r_[0, np.cumsum(self.digits[ids] + 1)][(a_ends + b_ends)[1:]]
+        self.written_from.frombytes((ends + len(self.written)).astype(np.int64).tobytes())
+        self.written += "".join(words).encode()
 
         for fragment in fragments:
             self.numbers[fragment] = len(self.numbers)
-        measured = np.stack([np.diff(a_ends), np.diff(b_ends), np.diff(groups), np.diff(links), np.full(len(fragments), int(right))], axis=1)
-        self.sizes.frombytes(measured.astype(np.int64).tobytes())
+        self.sizes.frombytes(np.stack([np.diff(a_ends), np.diff(b_ends), np.diff(groups), np.diff(links)], axis=1).astype(np.int32).tobytes())
         self.starts.frombytes((links[1:] + len(self.pairs)).astype(np.int64).tobytes())
         self.pairs.frombytes((a[owner] << 32 | b[at]).astype(np.int64).tobytes())
 
     def fragments(self, texts: list[bytes]) -> list[np.ndarray]:
         """Numbers of each text's fragments, the new ones tokenized together."""
-        if len(self.written) > REMEMBERED:
+        if len(self.numbers) > REMEMBERED:
             self.forget()
         parts = [self.cut.split(t) if t else [] for t in texts]
         if new := list({p for part in parts for p in part if p not in self.numbers}):
@@ -193,25 +199,44 @@ def lists(ends: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
 
 
-def aligned_block(aligner: Aligner, texts: list[bytes]) -> list[pa.Array]:
-    """The columns of ``ALIGNED`` after ``block`` for some documents. The first row also has the block's pairs of tokens,
-    with the number of documents that hold each; ``which`` says which of them a document has."""
+class Held(NamedTuple):
+    """What some documents hold: ``MEASURES`` and digest of each, where its pairs end, and the pairs with how often it has them."""
+
+    measures: np.ndarray
+    digests: list[str]
+    ends: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+
+def held_pairs(aligner: Aligner, texts: list[bytes]) -> Held:
     parts = aligner.fragments(texts)
-    sizes = np.frombuffer(aligner.sizes, np.int64).reshape(-1, 5)
-    right = [len(p) > 0 and bool(sizes[p, 4].all()) for p in parts]
-    parts = [p if ok else p[:0] for p, ok in zip(parts, right)]
-    measures = np.array([sizes[p, :4].sum(axis=0) for p in parts], np.int64)
-    digests = [hashlib.sha256(";".join(map(aligner.written.__getitem__, p.tolist())).encode()).hexdigest() if len(p) else "" for p in parts]
+    sizes = np.frombuffer(aligner.sizes, np.int32).reshape(-1, 4)
+    parts = [p if sizes[p, 2].all() else p[:0] for p in parts]
+    measures = np.array([sizes[p].sum(axis=0, dtype=np.int64) for p in parts])
+    written, written_from = memoryview(aligner.written), np.frombuffer(aligner.written_from, np.int64)
+    spans = (map(slice, written_from[p].tolist(), written_from[p + 1].tolist()) for p in parts)
+    digests = [hashlib.sha256(b"".join(map(written.__getitem__, s))[:-1]).hexdigest() if len(p) else "" for p, s in zip(parts, spans)]
 
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     at, part = expanded(np.frombuffer(aligner.starts, np.int64), np.concatenate(parts))
     known, which = np.unique(np.frombuffer(aligner.pairs, np.int64)[at], return_inverse=True)
     held, times = np.unique(owner[part] * max(1, len(known)) + which, return_counts=True)
     document, which = np.divmod(held, max(1, len(known)))
-    ends = np.searchsorted(document, np.arange(len(parts) + 1))
-    first = np.r_[0, np.full(len(parts), len(known))]
+    return Held(measures, digests, np.searchsorted(document, np.arange(1, len(parts) + 1)), known[which], times)
+
+
+def aligned_block(aligner: Aligner, batch: pa.RecordBatch) -> list[pa.Array]:
+    """The columns of ``ALIGNED`` after ``block`` for some documents. The first row also has the block's pairs of tokens,
+    with the number of documents that hold each; ``which`` says which of them a document has."""
+    found = [held_pairs(aligner, rows_of(some.column(1))) for some in portions([batch], 1, LISTED_BYTES)]
+    before = np.cumsum([0, *(len(f.pairs) for f in found)])
+    ends = np.concatenate([[0], *(f.ends + n for f, n in zip(found, before))])
+    known, which = np.unique(np.concatenate([f.pairs for f in found]), return_inverse=True)
+    first = np.r_[0, np.full(len(batch), len(known))]
     return [
-        *(pa.array(m) for m in measures.T), pa.array(digests, pa.string()), lists(ends, which, pa.int32()), lists(ends, times, pa.int64()),
+        *(pa.array(m) for m in np.concatenate([f.measures for f in found]).T), pa.array(chain.from_iterable(f.digests for f in found), pa.string()),
+        lists(ends, which, pa.int32()), lists(ends, np.concatenate([f.times for f in found]), pa.int64()),
         lists(first, known, pa.int64()), lists(first, np.bincount(which, minlength=len(known)), pa.int64()),
     ]
 
@@ -223,7 +248,7 @@ def aligned(docs: DataFrame, vocabulary: str, pieces: bytes, key: str, text: str
         aligner = Aligner(vocabulary, pieces)
         first = TaskContext.get().partitionId() << 33
         for i, batch in enumerate(portions(batches, 1, BLOCK_BYTES)):
-            columns = aligned_block(aligner, rows_of(batch.column(1)))
+            columns = aligned_block(aligner, batch)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([first + i] * len(batch), pa.int64()), *columns], schema.names)
 
     schema = T.StructType([T.StructField("id", docs.schema[key].dataType), *ALIGNED])

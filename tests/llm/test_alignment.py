@@ -1,9 +1,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -83,3 +86,15 @@ def test_unnamed_repeated_and_no_rows(spark):
     assert sorted(str(r.doc_id) for r in found) == ["1", "1", "None"]
     assert {r.count_sum for r in found} == {3 * found[0].n_links}
     assert alignment.document_alignment(docs.limit(0), FOLDER).count() == 0
+
+
+def test_memory_of_a_block_is_small_beside_its_links():
+    aligner = alignment.Aligner(Path(FOLDER, "byte_bpe_50k.json").read_text(encoding="utf-8"), Path(FOLDER, "piece_bpe_32k.model").read_bytes())
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["of", "the", "market", "a", "is", "to", "river"], k=2_500)) for _ in range(200)]
+    block = pa.record_batch({"id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    alignment.aligned_block(aligner, block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * sum(map(len, texts))
